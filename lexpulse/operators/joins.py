@@ -1,0 +1,35 @@
+"""Dimension joins whose broadcast rests on a proven size bound.
+
+A dimension is broadcast only after a bounded probe shows it has at most
+``max_rows`` rows: ``limit(max_rows + 1).count()`` stops reading as soon as the
+bound is exceeded, so the probe costs at most ``max_rows`` rows of scan. Past
+the bound the join stays a shuffle join, where adaptive execution splits a
+skewed key (a workspace with a third of all events, or null keys) into several
+tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound for broadcasting a dimension; a narrow dimension row is ~100 bytes.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_CONF_KEY = "lexpulse.broadcast.maxRows"
+
+
+def broadcast_max_rows(df: DataFrame) -> int:
+    """The session's broadcast bound for dimensions (``lexpulse.broadcast.maxRows``)."""
+    value = df.sparkSession.conf.get(BROADCAST_CONF_KEY, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether df has at most max_rows rows, reading no more than max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """df marked for broadcast when its row count is proven <= max_rows, else df unchanged."""
+    bound = broadcast_max_rows(df) if max_rows is None else max_rows
+    return F.broadcast(df) if has_at_most(df, bound) else df

@@ -87,7 +87,7 @@ def snapshot_window(events: DataFrame, weeks: int = PERIOD_WEEKS) -> DataFrame:
         a.alias("anchor_week_start"),
         (F.dayofweek("dataset_anchor_date") == 1).alias("anchor_is_week_end"),
         F.date_add(a, -7 * (2 * weeks - 1)).alias("previous_4w_start"),
-        F.date_add(a, -7 * weeks - 1).alias("previous_4w_end"),
+        F.date_add(a, -7 * (weeks - 1) - 1).alias("previous_4w_end"),
         F.date_add(a, -7 * (weeks - 1)).alias("recent_4w_start"),
         F.date_add(a, 6).alias("recent_4w_end"),
     )

@@ -305,3 +305,37 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return reconcile.reconcile_week_rollup(m.quality_weekly, m.module_weekly)
+
+
+# --- history, validation and publishing ---------------------------------------
+def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.operators.backfill import quality_history_backfill as backfill
+
+    m = model(spark, data_dir)
+    return backfill(m.enriched, m.staged_feedback)
+
+
+def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.plans.validation import metric_validation as validate
+
+    return validate(model(spark, data_dir).materialized())
+
+
+def _run_store(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's stored tables inside the shared checkpoint folder."""
+    from lexpulse.sources.session import shared_dir
+    from lexpulse.sources.store import new_version
+
+    return f"{shared_dir(spark)}/lexpulse-store/{job}/{new_version()}"
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.plans.publish import build_marts as build
+
+    return build(spark, data_dir, _run_store(spark, "build_marts"))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.plans.publish import publish_marts as publish
+
+    return publish(spark, data_dir, _run_store(spark, "publish_marts"))

@@ -60,7 +60,11 @@ def latest_feedback(raw_feedback: DataFrame) -> DataFrame:
 
 def stage_events(raw_events: DataFrame) -> DataFrame:
     """One row per event: canonical module, guarded latency and the UTC event date."""
-    kept = latest_events(raw_events)
+    return project_staged_events(latest_events(raw_events))
+
+
+def project_staged_events(kept: DataFrame) -> DataFrame:
+    """Staged event columns from kept raw rows (one per event_id)."""
     latency = F.col("response_latency_ms")
     clean_latency, latency_ok = guard(latency, latency >= 0)
     return kept.select(
@@ -82,7 +86,11 @@ def stage_events(raw_events: DataFrame) -> DataFrame:
 
 def stage_feedback(raw_feedback: DataFrame) -> DataFrame:
     """One row per feedback record: guarded thumbs, canonical reason; orphans and free text kept."""
-    kept = latest_feedback(raw_feedback)
+    return project_staged_feedback(latest_feedback(raw_feedback))
+
+
+def project_staged_feedback(kept: DataFrame) -> DataFrame:
+    """Staged feedback columns from kept raw rows (one per feedback_id)."""
     thumbs = F.col("thumbs")
     clean_thumbs, thumbs_ok = guard(thumbs, thumbs.isin(*VALID_THUMBS))
     return kept.select(

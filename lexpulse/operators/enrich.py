@@ -60,7 +60,19 @@ def enrich_events(
     repeated dimension key multiplies its events, an unmatched event keeps one
     row. Free text and orphan feedback drop out.
     """
-    counts = feedback_by_event(staged_feedback)
+    return enrich_with_counts(
+        staged_events, feedback_by_event(staged_feedback), staged_users, staged_workspaces, broadcast_max_rows
+    )
+
+
+def enrich_with_counts(
+    staged_events: DataFrame,
+    counts: DataFrame,
+    staged_users: DataFrame,
+    staged_workspaces: DataFrame,
+    broadcast_max_rows: int | None = None,
+) -> DataFrame:
+    """Enriched events from staged events and precomputed per-event feedback counts."""
     users = bounded_broadcast(
         staged_users.select(
             F.col("user_id").alias("_u_id"),

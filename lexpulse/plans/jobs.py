@@ -339,3 +339,23 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.plans.publish import publish_marts as publish
 
     return publish(spark, data_dir, _run_store(spark, "publish_marts"))
+
+
+# --- streaming ---------------------------------------------------------------
+def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.streaming.jobs import stream_stage_events as run
+
+    return run(spark, data_dir, _run_store(spark, "stream_stage_events"))
+
+
+def stream_feedback_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.streaming.jobs import stream_feedback_by_event as run
+
+    return run(spark, data_dir, _run_store(spark, "stream_feedback_by_event"))
+
+
+def stream_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.streaming.jobs import stream_quality_weekly as run
+
+    m = model(spark, data_dir)
+    return run(spark, data_dir, _run_store(spark, "stream_quality_weekly"), m.staged_users, m.staged_workspaces)

@@ -1,0 +1,78 @@
+"""Per-feedback_id state for the feedback stream: the winning delivery and its count deltas.
+
+This module is shipped to Python workers by value, so it depends only on the
+standard library, pandas and PySpark's state types.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+# Reasons that make a rating a critical issue.
+CRITICAL = ("wrong_answer", "hallucination")
+
+COUNT_COLUMNS = (
+    "feedback_record_count",
+    "valid_feedback_count",
+    "positive_feedback_count",
+    "negative_feedback_count",
+    "critical_issue_count",
+    "wrong_answer_count",
+    "hallucination_count",
+)
+
+FEEDBACK_STATE_SCHEMA = StructType([
+    StructField("created_us", LongType(), True),
+    StructField("event_id", StringType(), True),
+    StructField("user_id", StringType(), True),
+    StructField("thumbs", LongType(), True),
+    StructField("reason_tag", StringType(), True),
+    StructField("ingested_us", LongType(), True),
+])
+
+FIELDS = tuple(FEEDBACK_STATE_SCHEMA.fieldNames())
+
+
+def _clean(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v if isinstance(v, str) else int(v)
+
+
+def rank(rec: tuple) -> tuple:
+    """Sort key of a delivery: newest first (null last), then tie-breaks ascending with nulls last."""
+    created, *rest = rec
+    key = [created is None, -(created or 0)]
+    for v in rest:
+        key += [v is None, v if v is not None else 0]
+    return tuple(key)
+
+
+def contribution(rec: tuple, sign: int) -> tuple:
+    """(event_id, the seven counts times sign) that one delivery adds to its event."""
+    _, event_id, _, thumbs, reason, _ = rec
+    tag = (reason or "").strip(" ").lower() or None
+    valid = thumbs in (-1, 1)
+    critical = valid and tag in CRITICAL
+    return (event_id, sign, sign * valid, sign * (thumbs == 1), sign * (thumbs == -1), sign * critical,
+            sign * (valid and tag == "wrong_answer"), sign * (valid and tag == "hallucination"))
+
+
+def feedback_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the winning delivery per feedback_id in state; emit minus the old and plus the new winner."""
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for pdf in batches:
+        for rec in pdf[list(FIELDS)].itertuples(index=False, name=None):
+            rec = tuple(_clean(v) for v in rec)
+            if best is None or rank(rec) < rank(best):
+                best = rec
+    if best == old:
+        return
+    state.update(best)
+    rows = [contribution(best, 1)] + ([contribution(old, -1)] if old is not None else [])
+    yield pd.DataFrame(rows, columns=["event_id", *COUNT_COLUMNS]).astype({c: "int64" for c in COUNT_COLUMNS})

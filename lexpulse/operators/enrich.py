@@ -53,6 +53,7 @@ def enrich_events(
     staged_users: DataFrame,
     staged_workspaces: DataFrame,
     broadcast_max_rows: int | None = None,
+    broadcast_dims: bool | None = None,
 ) -> DataFrame:
     """Staged events with week, feedback counts, user and workspace context and integrity flags.
 
@@ -61,7 +62,8 @@ def enrich_events(
     row. Free text and orphan feedback drop out.
     """
     return enrich_with_counts(
-        staged_events, feedback_by_event(staged_feedback), staged_users, staged_workspaces, broadcast_max_rows
+        staged_events, feedback_by_event(staged_feedback), staged_users, staged_workspaces, broadcast_max_rows,
+        broadcast_dims,
     )
 
 
@@ -71,19 +73,29 @@ def enrich_with_counts(
     staged_users: DataFrame,
     staged_workspaces: DataFrame,
     broadcast_max_rows: int | None = None,
+    broadcast_dims: bool | None = None,
 ) -> DataFrame:
-    """Enriched events from staged events and precomputed per-event feedback counts."""
-    users = bounded_broadcast(
+    """Enriched events from staged events and precomputed per-event feedback counts.
+
+    ``broadcast_dims`` None probes each dimension's size against the bound;
+    True or False applies a decision the caller has already proven.
+    """
+
+    def dimension(df: DataFrame) -> DataFrame:
+        if broadcast_dims is None:
+            return bounded_broadcast(df, broadcast_max_rows)
+        return F.broadcast(df) if broadcast_dims else df
+
+    users = dimension(
         staged_users.select(
             F.col("user_id").alias("_u_id"),
             "user_role",
             F.col("created_at").alias("user_created_at"),
             F.col("is_deleted").alias("is_deleted_user"),
             F.lit(True).alias("_u_hit"),
-        ),
-        broadcast_max_rows,
+        )
     )
-    workspaces = bounded_broadcast(
+    workspaces = dimension(
         staged_workspaces.select(
             F.col("workspace_id").alias("_w_id"),
             "country",
@@ -91,8 +103,7 @@ def enrich_with_counts(
             "firm_size_bucket",
             "signup_date",
             F.lit(True).alias("_w_hit"),
-        ),
-        broadcast_max_rows,
+        )
     )
     joined = (
         staged_events.join(counts, "event_id", "left")

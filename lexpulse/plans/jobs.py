@@ -359,3 +359,13 @@ def stream_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = model(spark, data_dir)
     return run(spark, data_dir, _run_store(spark, "stream_quality_weekly"), m.staged_users, m.staged_workspaces)
+
+
+def incremental_enrich_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.streaming.incremental import replay_daily
+
+    m = model(spark, data_dir)
+    return replay_daily(
+        spark, m.raw.events, m.raw.feedback, m.staged_users, m.staged_workspaces,
+        _run_store(spark, "incremental_enrich_merge"),
+    )

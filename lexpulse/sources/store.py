@@ -47,17 +47,31 @@ class TableStore:
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def write(self, name: str, df: DataFrame, version: str, partition_by: tuple[str, ...] = ()) -> int:
+    def write(
+        self, name: str, df: DataFrame, version: str, partition_by: tuple[str, ...] = (), count: bool = True
+    ) -> int | None:
         """Write df as version ``version`` of table ``name`` and commit it; returns its row count."""
+        self.write_data(name, df, version, partition_by)
+        rows = self.spark.read.parquet(self._path(name, version)).count() if count else None
+        self.commit(name, version, df.schema, rows)
+        return rows
+
+    def write_data(self, name: str, df: DataFrame, version: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Write the files of a version without committing it (readers do not see it yet)."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._path(name, version))
-        rows = self.spark.read.parquet(self._path(name, version)).count()
+
+    def commit(self, name: str, version: str, schema: StructType, rows: int | None = None) -> None:
+        """Make a written version the current one for readers."""
         committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(version, rows, committed_at, df.schema.json())], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, rows, committed_at, schema.json())], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
-        return rows
+
+    def read_data(self, name: str, version: str, schema: StructType) -> DataFrame:
+        """The files of a known version read with a known schema (no commit-log lookup)."""
+        return self.spark.read.schema(schema).parquet(self._path(name, version)).select(*schema.fieldNames())
 
     def _commit(self, name: str, version: str | None):
         """The commit record of a version (the newest when version is None), or None."""

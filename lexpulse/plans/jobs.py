@@ -369,3 +369,28 @@ def incremental_enrich_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, m.raw.events, m.raw.feedback, m.staged_users, m.staged_workspaces,
         _run_store(spark, "incremental_enrich_merge"),
     )
+
+
+# --- receipts ------------------------------------------------------------------
+def write_validation_receipt(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Validate the marts and write the validation receipt as JSON to path."""
+    from lexpulse.plans.validation import metric_validation as validate
+    from lexpulse.sources.receipts import validation_receipt, write_json
+
+    m = model(spark, data_dir).materialized()
+    doc = validation_receipt(
+        validate(m),
+        windows.snapshot_window(m.staged_events),
+        m.quality_weekly,
+        uncertainty.module_period_comparison(m.enriched, m.snapshot),
+        serving.top_risk_signals(m.workspace_health),
+        serving.confidence_counts(m.workspace_health),
+    )
+    write_json(doc, path)
+
+
+def write_profile_receipt(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Profile the raw sources and write the data-profile receipt as JSON to path."""
+    from lexpulse.sources.receipts import profile_receipt, write_json
+
+    write_json(profile_receipt(source_profile(spark, data_dir)), path)

@@ -64,13 +64,26 @@ def profile_duplicate_rows(raw_events: DataFrame, raw_feedback: DataFrame) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 96-bit fingerprint of a whole row; each column adds its null flag, so nulls count as values."""
+    parts = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
 def profile_conflicting_duplicates(raw_events: DataFrame, raw_feedback: DataFrame) -> DataFrame:
-    """Non-null ids with several raw rows that are not all identical (null equals null)."""
+    """Non-null ids with several raw rows that are not all identical (null equals null).
+
+    Rows are compared by fingerprint: an id conflicts when its smallest and
+    largest fingerprints differ. This is one aggregation combined map-side, so
+    long rows (free text) are never shuffled; a false match would need a
+    96-bit collision between copies of the same id.
+    """
     parts = []
     for kind, df, key in (("event", raw_events, "event_id"), ("feedback", raw_feedback, "feedback_id")):
-        versions = df.filter(F.col(key).isNotNull()).distinct().groupBy(key).agg(_count().alias("versions"))
+        fp = row_fingerprint(df)
+        per_id = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(fp).alias("lo"), F.max(fp).alias("hi"))
         parts.append(
-            versions.agg(_count(F.col("versions") > 1).alias("conflicting_ids")).select(
+            per_id.agg(_count(F.col("lo") != F.col("hi")).alias("conflicting_ids")).select(
                 F.lit(kind).alias("record_type"), "conflicting_ids"
             )
         )
@@ -125,8 +138,11 @@ def profile_temporal(staged_events, staged_users, staged_workspaces) -> DataFram
 
 
 def profile_multi_feedback(staged_feedback: DataFrame, staged_events: DataFrame) -> DataFrame:
-    """Known events that at least two deduplicated feedback records refer to."""
-    per_event = staged_feedback.groupBy("event_id").agg(F.count_distinct("feedback_id").alias("n"))
+    """Known events that at least two deduplicated feedback records refer to.
+
+    Staged feedback has one row per feedback_id, so counting rows counts distinct records.
+    """
+    per_event = staged_feedback.groupBy("event_id").agg(_count().alias("n"))
     multi = per_event.filter(F.col("n") >= 2).join(staged_events.select("event_id"), "event_id", "left_semi")
     return multi.agg(_count().alias("events_with_multiple_feedback"))
 

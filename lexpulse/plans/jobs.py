@@ -394,3 +394,10 @@ def write_profile_receipt(spark: SparkSession, data_dir: str, path: str) -> None
     from lexpulse.sources.receipts import profile_receipt, write_json
 
     write_json(profile_receipt(source_profile(spark, data_dir)), path)
+
+
+def feedback_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lexpulse.operators.reasons import feedback_reason_mix as mix
+
+    m = model(spark, data_dir)
+    return mix(m.staged_feedback, m.staged_events, m.snapshot)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexpulse.functions.labels import KNOWN_MODULES, KNOWN_REASONS, strip_spaces
+from lexpulse.operators.joins import bounded_broadcast
 from lexpulse.operators.marts import QUALITY_WEIGHTS, RISK_WEIGHTS
 
 # Accepted values per checked column.
@@ -98,7 +99,8 @@ def check_accepted_values(targets: Sequence[tuple[str, DataFrame, str, Sequence]
 
 def check_relationships(children: Sequence[tuple[str, DataFrame]], parent: DataFrame, key: str = "user_id") -> DataFrame:
     """Distinct non-null child keys without a parent row, with the child rows carrying them."""
-    parent_keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
+    # A size-checked broadcast of the parent keys keeps a hot child key out of one shuffle task.
+    parent_keys = bounded_broadcast(parent.select(key).filter(F.col(key).isNotNull()).distinct())
     parts = []
     for table, child in children:
         parts.append(
@@ -229,7 +231,7 @@ def warn_duplicate_ids(raw_events: DataFrame, raw_feedback: DataFrame) -> DataFr
 
 def warn_missing_workspace(staged_users: DataFrame, staged_events: DataFrame, staged_workspaces: DataFrame) -> DataFrame:
     """Users and events whose workspace is null or unknown; repeated users reported each time."""
-    known = staged_workspaces.select("workspace_id").distinct()
+    known = bounded_broadcast(staged_workspaces.select("workspace_id").distinct())
     parts = []
     for kind, df, id_col in (("user", staged_users, "user_id"), ("event", staged_events, "event_id")):
         parts.append(

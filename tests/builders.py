@@ -1,4 +1,4 @@
-"""Small raw tables built row by row for edge-case tests."""
+"""Small raw tables built row by row for edge-case tests; every id, time and label is invented."""
 
 from __future__ import annotations
 

@@ -113,29 +113,105 @@ def check_relationships(children: Sequence[tuple[str, DataFrame]], parent: DataF
     return _union(parts)
 
 
-# --- invariants of the build ---------------------------------------------
-def _conservation_broken(valid: Column, positive: Column, negative: Column, critical: Column, wrong: Column, hall: Column) -> Column:
-    return (valid != positive + negative) | (critical != wrong + hall) | (critical > valid)
+# --- row predicates ------------------------------------------------------
+# Each predicate marks one offending row. The row-returning checks filter on
+# them, and the check report counts them, several per table in one pass.
+FEEDBACK_COUNTS = (
+    "feedback_record_count", "valid_feedback_count", "positive_feedback_count", "negative_feedback_count",
+    "critical_issue_count", "wrong_answer_count", "hallucination_count",
+)
+MODULE_RANGE_RULES = ("positive_feedback_rate", "critical_issue_rate", "latency_slo_rate")
+
+
+def conservation_broken() -> Column:
+    """valid != positive + negative, critical != wrong + hallucination, or critical > valid."""
+    c = F.col
+    return (
+        (c("valid_feedback_count") != c("positive_feedback_count") + c("negative_feedback_count"))
+        | (c("critical_issue_count") != c("wrong_answer_count") + c("hallucination_count"))
+        | (c("critical_issue_count") > c("valid_feedback_count"))
+    )
+
+
+def event_counts_broken() -> Column:
+    """Conservation broken at event grain, or any feedback count negative."""
+    return conservation_broken() | reduce(lambda a, b: a | b, [F.col(x) < 0 for x in FEEDBACK_COUNTS])
+
+
+def outside(col: str, lo: float, hi: float) -> Column:
+    """Non-null and outside [lo, hi]."""
+    return F.col(col).isNotNull() & ~F.col(col).between(lo, hi)
+
+
+def not_accepted(col: str, accepted: Sequence) -> Column:
+    return F.col(col).isNotNull() & ~F.col(col).isin(*accepted)
+
+
+def negative_clean_latency() -> Column:
+    return F.col("response_latency_ms") < 0
+
+
+def quality_formula_broken(tolerance: float = FORMULA_TOLERANCE) -> Column:
+    parts = ("positive_feedback_rate", "critical_issue_avoidance_rate", "latency_slo_rate")
+    w = QUALITY_WEIGHTS
+    expected = F.lit(100.0) * (
+        F.lit(w[0]) * F.col(parts[0]) + F.lit(w[1]) * F.col(parts[1]) + F.lit(w[2]) * F.col(parts[2])
+    )
+    any_null = reduce(lambda a, b: a | b, [F.col(p).isNull() for p in (*parts, "quality_score")])
+    return any_null | (F.abs(F.col("quality_score") - expected) > tolerance)
+
+
+def risk_rule_broken(tolerance: float = FORMULA_TOLERANCE) -> Column:
+    comps = ("satisfaction_deterioration", "performance_deterioration", "relative_engagement_deterioration")
+    n = F.col("available_risk_components")
+    score = F.col("risk_score")
+    w = RISK_WEIGHTS
+    expected = F.lit(100.0) * (
+        F.lit(w[0]) * F.col(comps[0]) + F.lit(w[1]) * F.col(comps[1]) + F.lit(w[2]) * F.col(comps[2])
+    )
+    all_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in comps])
+    bad = (
+        (score.isNotNull() & (n != 3))
+        | (score.isNull() & (n == 3))
+        | ~n.between(0, 3)
+        | (score.isNotNull() & all_present & (F.abs(score - expected) > tolerance))
+    )
+    return F.coalesce(bad, F.lit(False))
+
 
+def invalid_thumbs() -> Column:
+    return ~F.col("is_valid_thumbs")
 
+
+def missing_country() -> Column:
+    country = strip_spaces("country")
+    return country.isNull() | (country == "")
+
+
+def negative_raw_latency() -> Column:
+    return F.col("response_latency_ms_raw") < 0
+
+
+def temporal_conflict() -> Column:
+    return F.coalesce(F.col("is_before_user_created_at"), F.lit(False)) | F.coalesce(
+        F.col("is_before_workspace_signup"), F.lit(False)
+    )
+
+
+def unexpected_reason(known: Sequence[str] = KNOWN_REASONS) -> Column:
+    return not_accepted("reason_tag", known)
+
+
+# --- invariants of the build ---------------------------------------------
 def check_signal_conservation(enriched: DataFrame, module_weekly: DataFrame) -> DataFrame:
     """Feedback counts that break conservation, at event and at module-week grain."""
     c = F.col
-    counts = [
-        "feedback_record_count", "valid_feedback_count", "positive_feedback_count", "negative_feedback_count",
-        "critical_issue_count", "wrong_answer_count", "hallucination_count",
-    ]
-    rule = _conservation_broken(
-        c("valid_feedback_count"), c("positive_feedback_count"), c("negative_feedback_count"),
-        c("critical_issue_count"), c("wrong_answer_count"), c("hallucination_count"),
-    )
-    negative_any = reduce(lambda a, b: a | b, [c(x) < 0 for x in counts])
-    events = enriched.filter(rule | negative_any).select(
+    events = enriched.filter(event_counts_broken()).select(
         F.lit("event_feedback_counts").alias("failure"),
         c("event_id").alias("grain_1"),
         F.lit(None).cast("string").alias("grain_2"),
     )
-    weeks = module_weekly.filter(rule).select(
+    weeks = module_weekly.filter(conservation_broken()).select(
         F.lit("module_week_feedback_counts").alias("failure"),
         F.date_format("week_start", "yyyy-MM-dd").alias("grain_1"),
         c("module_tag").alias("grain_2"),
@@ -143,27 +219,23 @@ def check_signal_conservation(enriched: DataFrame, module_weekly: DataFrame) ->
     return events.unionByName(weeks)
 
 
-def _outside(col: str, lo: float, hi: float) -> Column:
-    return F.col(col).isNotNull() & ~F.col(col).between(lo, hi)
-
-
 def check_metric_ranges(module_weekly: DataFrame, quality: DataFrame, health: DataFrame) -> DataFrame:
     """Mart rates outside [0, 1] and scores outside [0, 100]; nulls pass."""
     week = F.date_format("week_start", "yyyy-MM-dd")
     none = F.lit(None).cast("string")
     parts = [
-        module_weekly.filter(_outside(col, 0.0, 1.0)).select(
+        module_weekly.filter(outside(col, 0.0, 1.0)).select(
             F.lit(f"module_{col}").alias("failure"), week.alias("grain_1"), F.col("module_tag").alias("grain_2")
         )
         for col in ("positive_feedback_rate", "critical_issue_rate", "latency_slo_rate")
     ]
     parts.append(
-        quality.filter(_outside("quality_score", 0.0, 100.0)).select(
+        quality.filter(outside("quality_score", 0.0, 100.0)).select(
             F.lit("weekly_quality_score").alias("failure"), week.alias("grain_1"), none.alias("grain_2")
         )
     )
     parts.append(
-        health.filter(_outside("risk_score", 0.0, 100.0)).select(
+        health.filter(outside("risk_score", 0.0, 100.0)).select(
             F.lit("workspace_risk_score").alias("failure"), F.col("workspace_id").alias("grain_1"), none.alias("grain_2")
         )
     )
@@ -181,38 +253,17 @@ def check_module_week_grain(module_weekly: DataFrame) -> DataFrame:
 
 def check_clean_latency(enriched: DataFrame) -> DataFrame:
     """Enriched rows whose clean latency is negative, which cleaning must never allow."""
-    return enriched.filter(F.col("response_latency_ms") < 0).select("event_id", "response_latency_ms")
+    return enriched.filter(negative_clean_latency()).select("event_id", "response_latency_ms")
 
 
 def check_quality_formula(quality: DataFrame, tolerance: float = FORMULA_TOLERANCE) -> DataFrame:
     """Weeks with a null component or score, or a score off the weighted formula."""
-    parts = ("positive_feedback_rate", "critical_issue_avoidance_rate", "latency_slo_rate")
-    w = QUALITY_WEIGHTS
-    expected = F.lit(100.0) * (
-        F.lit(w[0]) * F.col(parts[0]) + F.lit(w[1]) * F.col(parts[1]) + F.lit(w[2]) * F.col(parts[2])
-    )
-    any_null = reduce(lambda a, b: a | b, [F.col(p).isNull() for p in (*parts, "quality_score")])
-    off = F.abs(F.col("quality_score") - expected) > tolerance
-    return quality.filter(any_null | off).select("week_start", "quality_score")
+    return quality.filter(quality_formula_broken(tolerance)).select("week_start", "quality_score")
 
 
 def check_risk_completeness(health: DataFrame, tolerance: float = FORMULA_TOLERANCE) -> DataFrame:
     """Workspaces whose score presence, component count or value breaks the three-component rule."""
-    comps = ("satisfaction_deterioration", "performance_deterioration", "relative_engagement_deterioration")
-    n = F.col("available_risk_components")
-    score = F.col("risk_score")
-    w = RISK_WEIGHTS
-    expected = F.lit(100.0) * (
-        F.lit(w[0]) * F.col(comps[0]) + F.lit(w[1]) * F.col(comps[1]) + F.lit(w[2]) * F.col(comps[2])
-    )
-    all_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in comps])
-    bad = (
-        (score.isNotNull() & (n != 3))
-        | (score.isNull() & (n == 3))
-        | ~n.between(0, 3)
-        | (score.isNotNull() & all_present & (F.abs(score - expected) > tolerance))
-    )
-    return health.filter(F.coalesce(bad, F.lit(False))).select("workspace_id", "risk_score", "available_risk_components")
+    return health.filter(risk_rule_broken(tolerance)).select("workspace_id", "risk_score", "available_risk_components")
 
 
 # --- source warnings ------------------------------------------------------
@@ -244,7 +295,7 @@ def warn_missing_workspace(staged_users: DataFrame, staged_events: DataFrame, st
 
 def warn_invalid_thumbs(staged_feedback: DataFrame) -> DataFrame:
     """Records with a non-null raw thumbs value other than -1 and 1."""
-    return staged_feedback.filter(~F.col("is_valid_thumbs")).select("feedback_id", "thumbs_raw")
+    return staged_feedback.filter(invalid_thumbs()).select("feedback_id", "thumbs_raw")
 
 
 def warn_orphan_feedback(staged_feedback: DataFrame, staged_events: DataFrame) -> DataFrame:
@@ -256,24 +307,19 @@ def warn_orphan_feedback(staged_feedback: DataFrame, staged_events: DataFrame) -
 
 def warn_missing_country(raw_workspaces: DataFrame) -> DataFrame:
     """Raw workspaces whose country is null or blank after trimming spaces."""
-    country = strip_spaces("country")
-    return raw_workspaces.filter(country.isNull() | (country == "")).select("workspace_id", "country")
+    return raw_workspaces.filter(missing_country()).select("workspace_id", "country")
 
 
 def warn_negative_latency(staged_events: DataFrame) -> DataFrame:
     """Deduplicated events with a negative raw latency."""
-    return staged_events.filter(F.col("response_latency_ms_raw") < 0).select("event_id", "response_latency_ms_raw")
+    return staged_events.filter(negative_raw_latency()).select("event_id", "response_latency_ms_raw")
 
 
 def warn_temporal(enriched: DataFrame) -> DataFrame:
     """Enriched rows dated before their user's creation or their workspace's signup."""
-    cond = F.coalesce(F.col("is_before_user_created_at"), F.lit(False)) | F.coalesce(
-        F.col("is_before_workspace_signup"), F.lit(False)
-    )
-    return enriched.filter(cond).select("event_id", "is_before_user_created_at", "is_before_workspace_signup")
+    return enriched.filter(temporal_conflict()).select("event_id", "is_before_user_created_at", "is_before_workspace_signup")
 
 
 def warn_reason_tags(staged_feedback: DataFrame, known: Sequence[str] = KNOWN_REASONS) -> DataFrame:
     """Records with a non-null reason tag outside the known tags."""
-    tag = F.col("reason_tag")
-    return staged_feedback.filter(tag.isNotNull() & ~tag.isin(*known)).select("feedback_id", "reason_tag")
+    return staged_feedback.filter(unexpected_reason(known)).select("feedback_id", "reason_tag")

@@ -206,7 +206,7 @@ def warn_reason_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suite.check_report(model(spark, data_dir).materialized())
+    return suite.check_report(model(spark, data_dir).materialized(include_marts=True))
 
 
 # --- profiling -------------------------------------------------------------------

@@ -92,8 +92,8 @@ class QualityModel:
         return marts.workspace_health(self.enriched, self.staged_workspaces, self.snapshot)
 
     # lineage cut ---------------------------------------------------------
-    def materialized(self) -> "QualityModel":
-        """A model whose staged and enriched tables are checkpointed in the shared folder."""
+    def materialized(self, include_marts: bool = False) -> "QualityModel":
+        """A model whose staged and enriched tables (and optionally marts) are checkpointed."""
         shared_dir(self.spark)
         frozen = {
             "events": self.staged_events.checkpoint(eager=True),
@@ -103,4 +103,8 @@ class QualityModel:
         }
         stage_model = QualityModel(self.raw, self._anchor_date, self._broadcast_max_rows, frozen)
         frozen["enriched"] = stage_model.enriched.checkpoint(eager=True)
-        return QualityModel(self.raw, self._anchor_date, self._broadcast_max_rows, frozen)
+        out = QualityModel(self.raw, self._anchor_date, self._broadcast_max_rows, frozen)
+        if include_marts:
+            for name in ("module_weekly", "quality_weekly", "workspace_health"):
+                out.__dict__[name] = getattr(out, name).checkpoint(eager=True)
+        return out

@@ -29,6 +29,14 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+def folder_or_skip(data_root: Path, folder: str) -> str:
+    """A test-data folder under the root; tests on an absent optional folder are skipped."""
+    path = data_root / folder
+    if not path.exists():
+        pytest.skip(f"{folder} is not present under TEST_DATA_DIR")
+    return str(path)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     builder = (

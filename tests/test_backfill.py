@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from conftest import folder_or_skip
+
 import datetime as dt
 
 import pytest
@@ -15,7 +17,7 @@ from lexpulse.plans.model import QualityModel
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backfill_matches_per_week_recomputation(spark, data_root, folder):
-    data_dir = str(data_root / folder)
+    data_dir = folder_or_skip(data_root, folder)
     got = {(r["as_of_week"], r["week_start"]): r for r in jobs.quality_history_backfill(spark, data_dir).collect()}
     m = QualityModel.from_dir(spark, data_dir)
     weeks = sorted(

@@ -6,6 +6,8 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+from conftest import folder_or_skip
+
 import pytest
 
 from compare import diff_rows, duckdb_rows
@@ -18,7 +20,7 @@ NAMES = available()
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_root, folder, name):
-    data_dir = str(data_root / folder)
+    data_dir = folder_or_skip(data_root, folder)
     cols, expected = duckdb_rows(data_dir, reference_sql(name))
     df = getattr(jobs, name)(spark, data_dir)
     assert df.columns == cols

@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lexpulse.operators import cleaning, enrich
 from lexpulse.operators.joins import broadcast_max_rows, has_at_most
@@ -127,6 +128,23 @@ def arrival_days(raw_events: DataFrame, raw_feedback: DataFrame) -> list:
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
+ARRIVAL_COLUMN = "arrival_date"
+
+
+def land_by_arrival_day(df: DataFrame, path: str) -> None:
+    """Write a raw feed partitioned by UTC arrival date, as daily drops arrive."""
+    df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at")).write.mode("overwrite").partitionBy(
+        ARRIVAL_COLUMN
+    ).parquet(path)
+
+
+def arrivals_of(spark: SparkSession, path: str, schema, day) -> DataFrame:
+    """One day's landed rows; the date filter prunes to that day's partition."""
+    with_day = StructType([*schema.fields, StructField(ARRIVAL_COLUMN, DateType(), True)])
+    landed = spark.read.schema(with_day).parquet(path)
+    return landed.filter(F.col(ARRIVAL_COLUMN) == F.lit(day)).drop(ARRIVAL_COLUMN)
+
+
 def replay_daily(
     spark: SparkSession,
     raw_events: DataFrame,
@@ -135,9 +153,15 @@ def replay_daily(
     staged_workspaces: DataFrame,
     store_root: str,
 ) -> DataFrame:
-    """Apply every arrival day in order, then return the stored enriched rows."""
+    """Apply every arrival day in order, then return the stored enriched rows.
+
+    The raw feeds are first landed once, partitioned by arrival day, so each
+    batch reads only its own day instead of scanning the whole history.
+    """
     store = TableStore(spark, store_root)
-    day = F.to_date("ingested_at")
+    events_path, feedback_path = f"{store_root}/_arrivals/events", f"{store_root}/_arrivals/feedback"
+    land_by_arrival_day(raw_events, events_path)
+    land_by_arrival_day(raw_feedback, feedback_path)
     base = store.latest_version("enriched")
     # Dimensions are taken whole for every batch: stage them once, cut their
     # lineage, and prove their broadcast bound once.
@@ -150,8 +174,8 @@ def replay_daily(
     for d in arrival_days(raw_events, raw_feedback):
         base = merge_batch(
             store,
-            raw_events.filter(day == F.lit(d)),
-            raw_feedback.filter(day == F.lit(d)),
+            arrivals_of(spark, events_path, RAW_EVENTS, d),
+            arrivals_of(spark, feedback_path, RAW_FEEDBACK, d),
             staged_users,
             staged_workspaces,
             d.isoformat(),

@@ -7,9 +7,12 @@ as ``<name>.parquet``, each one file or a folder of files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
 from lexpulse.llm.packing import pack_documents
+from lexpulse.llm.toxicity import score_toxicity, train_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +28,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2,048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines of earlier ones: counts and a digest of the text."""
+    kept = drop_repeated_lines(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, by a model learnt from the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, table(spark, data_dir, "labels")))

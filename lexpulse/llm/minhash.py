@@ -58,6 +58,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(
             {
                 "id": batch.column("id"),
+                "text_key": batch.column("text_key"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
                 "bands": pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(
@@ -94,11 +95,12 @@ def _alike(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
+    """One row per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id``, ``kept``, ``text_key``.
 
     Two documents are linked when their sets of distinct five-word shingles have a
     Jaccard similarity of at least ``percent`` / 100. ``component_id`` is the
     smallest id reachable over links and ``kept`` says that it is the row's own.
+    ``text_key`` (``xxhash64`` of the text) tells apart different texts under one id.
 
     Documents with the same set are one node. Nodes that share a band of their
     circulant MinHash signatures are candidates, and every link is confirmed on
@@ -112,8 +114,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
     described = stored(
-        rows.mapInArrow(_describe, f"id {id_type}, n_shingles long, node binary, bands array<long>"), "signatures"
+        keyed.mapInArrow(_describe, f"id {id_type}, text_key long, n_shingles long, node binary, bands array<long>"), "signatures"
     )
     banded = described.where("node is not null").select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -131,15 +134,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = stored(found if links is None else links.unionByName(found), "confirmed")
         groups = stored(components(links), "groups")
 
-    named = described.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    columns = ["id", "text_key", "n_shingles"]
+    named = described.join(groups, "node", "left").select(*columns, F.coalesce("root", "node").alias("root"))
     least = named.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    alone = named.where("root is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    alone = described.where("node is null").select(*columns, F.col("id").alias("component_id"))
     return (
         named.join(least, "root")
-        .select("id", "n_shingles", "component_id")
+        .select(*columns, "component_id")
         .unionByName(alone)
         .select(
-            F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+            F.col("id").alias(id_col),
+            "n_shingles",
+            "component_id",
+            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+            "text_key",
         )
     )
 

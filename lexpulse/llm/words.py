@@ -49,10 +49,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each text's first word (plus the total)."""
+def word_bounds(
+    raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each text's first word (plus the total).
+
+    ``between`` says of each byte value whether it lies between words.
+    """
     n = len(raw)
-    inside = ~_SPACE[raw]
+    inside = ~between[raw]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
     before = np.concatenate([[False], inside])[:n] & ~cut[:n]

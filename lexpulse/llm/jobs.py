@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexpulse.llm.html import extract_text
 from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
 from lexpulse.llm.packing import pack_documents
@@ -40,3 +41,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, by a model learnt from the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return score_toxicity(docs, train_toxicity(docs, table(spark, data_dir, "labels")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

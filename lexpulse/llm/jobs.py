@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexpulse.llm.html import extract_text
+from lexpulse.llm.language_model import score_texts
 from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
 from lexpulse.llm.packing import pack_documents
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
+from lexpulse.llm.vectors import near_duplicate_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = extract_text(table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the near-duplicate group of every embedding."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learnt from six in seven of them."""
+    return score_texts(table(spark, data_dir, "documents"))

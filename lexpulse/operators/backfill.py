@@ -59,6 +59,8 @@ def quality_history_backfill(enriched: DataFrame, staged_feedback: DataFrame, sl
     critical = rated & F.col("reason_tag").isin(*CRITICAL_REASONS)
     feedback_side = (
         given.join(rows_per_event, "event_id", "inner")
+        # Later feedback comes after the last as-of week that still shows its event's week.
+        .filter(F.col("given_week") <= F.date_add("week_start", HORIZON_DAYS))
         .select(
             _as_of_weeks(F.greatest("week_start", "given_week"), F.date_add("week_start", HORIZON_DAYS)).alias("as_of_week"),
             "week_start",

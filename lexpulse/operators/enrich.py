@@ -3,8 +3,8 @@
 Feedback is aggregated to one row per event *before* the join, so the join
 cannot multiply events; both sides are hash-partitioned on event_id by their
 own stage, which lets the join reuse that partitioning instead of shuffling
-events again. Users and workspaces are left-joined as dimensions through a
-size-checked broadcast.
+events again. Users and workspaces are left-joined as dimensions; adaptive
+execution broadcasts them if they are small and splits skewed keys if not.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexpulse.functions.labels import CRITICAL_REASONS
-from lexpulse.operators.joins import bounded_broadcast
 
 FEEDBACK_COUNT_COLUMNS = (
     "feedback_record_count",
@@ -52,8 +51,6 @@ def enrich_events(
     staged_feedback: DataFrame,
     staged_users: DataFrame,
     staged_workspaces: DataFrame,
-    broadcast_max_rows: int | None = None,
-    broadcast_dims: bool | None = None,
 ) -> DataFrame:
     """Staged events with week, feedback counts, user and workspace context and integrity flags.
 
@@ -62,8 +59,7 @@ def enrich_events(
     row. Free text and orphan feedback drop out.
     """
     return enrich_with_counts(
-        staged_events, feedback_by_event(staged_feedback), staged_users, staged_workspaces, broadcast_max_rows,
-        broadcast_dims,
+        staged_events, feedback_by_event(staged_feedback), staged_users, staged_workspaces
     )
 
 
@@ -72,21 +68,9 @@ def enrich_with_counts(
     counts: DataFrame,
     staged_users: DataFrame,
     staged_workspaces: DataFrame,
-    broadcast_max_rows: int | None = None,
-    broadcast_dims: bool | None = None,
 ) -> DataFrame:
-    """Enriched events from staged events and precomputed per-event feedback counts.
-
-    ``broadcast_dims`` None probes each dimension's size against the bound;
-    True or False applies a decision the caller has already proven.
-    """
-
-    def dimension(df: DataFrame) -> DataFrame:
-        if broadcast_dims is None:
-            return bounded_broadcast(df, broadcast_max_rows)
-        return F.broadcast(df) if broadcast_dims else df
-
-    users = dimension(
+    """Enriched events from staged events and precomputed per-event feedback counts."""
+    users = (
         staged_users.select(
             F.col("user_id").alias("_u_id"),
             "user_role",
@@ -95,7 +79,7 @@ def enrich_with_counts(
             F.lit(True).alias("_u_hit"),
         )
     )
-    workspaces = dimension(
+    workspaces = (
         staged_workspaces.select(
             F.col("workspace_id").alias("_w_id"),
             "country",

@@ -16,7 +16,6 @@ from pyspark.sql.types import BooleanType, DoubleType, TimestampType
 
 from lexpulse.functions.labels import KNOWN_MODULES, strip_spaces
 from lexpulse.functions.rates import ratio
-from lexpulse.operators.joins import bounded_broadcast
 
 # Latency recorded when an answer hit the product's 900 second ceiling.
 LATENCY_CEILING_MS = 900_000
@@ -119,10 +118,10 @@ def profile_value_anomalies(staged_feedback, staged_events, raw_workspaces) -> D
 
 def profile_temporal(staged_events, staged_users, staged_workspaces) -> DataFrame:
     """Events before some row of their user's creation, their workspace's signup, or either."""
-    users = bounded_broadcast(
+    users = (
         staged_users.groupBy("user_id").agg(F.max("created_at").alias("_latest_user_created"))
     )
-    workspaces = bounded_broadcast(
+    workspaces = (
         staged_workspaces.groupBy("workspace_id").agg(F.max("signup_date").alias("_latest_signup"))
     )
     joined = staged_events.select("user_id", "workspace_id", "created_at", "event_date").join(

@@ -65,17 +65,17 @@ def module_weekly_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def module_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return uncertainty.module_period_comparison(m.enriched, m.snapshot)
+    return uncertainty.module_period_comparison(m.recent, m.snapshot)
 
 
 def workspace_period_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return uncertainty.workspace_period_intervals(m.enriched, m.staged_workspaces, m.snapshot)
+    return uncertainty.workspace_period_intervals(m.recent, m.staged_workspaces, m.snapshot)
 
 
 def approx_module_p95_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
-    return approx.approx_module_p95_latency(m.enriched, m.snapshot)
+    return approx.approx_module_p95_latency(m.recent, m.snapshot)
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,20 +345,27 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.streaming.jobs import stream_stage_events as run
 
-    return run(spark, data_dir, _run_store(spark, "stream_stage_events"))
+    return run(spark, f"{data_dir}/answer_events.parquet", _run_store(spark, "stream_stage_events"))
 
 
 def stream_feedback_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.streaming.jobs import stream_feedback_by_event as run
 
-    return run(spark, data_dir, _run_store(spark, "stream_feedback_by_event"))
+    return run(spark, f"{data_dir}/answer_feedback.parquet", _run_store(spark, "stream_feedback_by_event"))
 
 
 def stream_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.streaming.jobs import stream_quality_weekly as run
 
     m = model(spark, data_dir)
-    return run(spark, data_dir, _run_store(spark, "stream_quality_weekly"), m.staged_users, m.staged_workspaces)
+    return run(
+        spark,
+        f"{data_dir}/answer_events.parquet",
+        f"{data_dir}/answer_feedback.parquet",
+        _run_store(spark, "stream_quality_weekly"),
+        m.staged_users,
+        m.staged_workspaces,
+    )
 
 
 def incremental_enrich_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +389,7 @@ def write_validation_receipt(spark: SparkSession, data_dir: str, path: str) -> N
         validate(m),
         windows.snapshot_window(m.staged_events),
         m.quality_weekly,
-        uncertainty.module_period_comparison(m.enriched, m.snapshot),
+        uncertainty.module_period_comparison(m.recent, m.snapshot),
         serving.top_risk_signals(m.workspace_health),
         serving.confidence_counts(m.workspace_health),
     )

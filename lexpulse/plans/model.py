@@ -14,9 +14,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexpulse.operators import cleaning, enrich, marts
-from lexpulse.operators.windows import Snapshot
+from lexpulse.operators.windows import WINDOW_WEEKS, Snapshot
 from lexpulse.sources.readers import RawTables, load_raw
 from lexpulse.sources.session import shared_dir
 
@@ -28,12 +29,10 @@ class QualityModel:
         self,
         raw: RawTables,
         anchor_date: Column | None = None,
-        broadcast_max_rows: int | None = None,
         staged: dict[str, DataFrame] | None = None,
     ):
         self.raw = raw
         self._anchor_date = anchor_date
-        self._broadcast_max_rows = broadcast_max_rows
         self._staged = staged or {}
 
     @classmethod
@@ -70,7 +69,21 @@ class QualityModel:
             self.staged_feedback,
             self.staged_users,
             self.staged_workspaces,
-            self._broadcast_max_rows,
+        )
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        """Enriched events of the trailing weeks.
+
+        The newest copy of an event is kept, so raw copies from before the window can be
+        dropped ahead of deduplication: they never keep an event in the window.
+        """
+        if self._staged:
+            return self.enriched
+        first_day = self.snapshot.days_from_week(-7 * (WINDOW_WEEKS - 1))
+        events = self.raw.events.filter(F.col("created_at") >= first_day.cast("timestamp"))
+        return enrich.enrich_events(
+            cleaning.stage_events(events), self.staged_feedback, self.staged_users, self.staged_workspaces
         )
 
     @cached_property
@@ -81,15 +94,15 @@ class QualityModel:
     # marts ---------------------------------------------------------------
     @cached_property
     def module_weekly(self) -> DataFrame:
-        return marts.module_weekly(self.enriched, self.snapshot)
+        return marts.module_weekly(self.recent, self.snapshot)
 
     @cached_property
     def quality_weekly(self) -> DataFrame:
-        return marts.quality_weekly(self.enriched, self.snapshot)
+        return marts.quality_weekly(self.recent, self.snapshot)
 
     @cached_property
     def workspace_health(self) -> DataFrame:
-        return marts.workspace_health(self.enriched, self.staged_workspaces, self.snapshot)
+        return marts.workspace_health(self.recent, self.staged_workspaces, self.snapshot)
 
     # lineage cut ---------------------------------------------------------
     def materialized(self, include_marts: bool = False) -> "QualityModel":
@@ -101,9 +114,9 @@ class QualityModel:
             "users": self.staged_users.checkpoint(eager=True),
             "workspaces": self.staged_workspaces.checkpoint(eager=True),
         }
-        stage_model = QualityModel(self.raw, self._anchor_date, self._broadcast_max_rows, frozen)
+        stage_model = QualityModel(self.raw, self._anchor_date, frozen)
         frozen["enriched"] = stage_model.enriched.checkpoint(eager=True)
-        out = QualityModel(self.raw, self._anchor_date, self._broadcast_max_rows, frozen)
+        out = QualityModel(self.raw, self._anchor_date, frozen)
         if include_marts:
             for name in ("module_weekly", "quality_weekly", "workspace_health"):
                 out.__dict__[name] = getattr(out, name).checkpoint(eager=True)

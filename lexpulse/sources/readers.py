@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lexpulse.sources.schemas import TABLE_SCHEMAS
 from lexpulse.sources.session import pin_utc
@@ -23,14 +23,22 @@ def read_table(
     reader = spark.read.schema(schema)
     path = f"{data_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return load_csv(spark, path, schema)
     return reader.format(fmt).load(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV file read with a fixed schema; empty fields are null."""
+    """A headed CSV file with the columns and types of ``schema``, matched by name; empty fields are null.
+
+    Columns may come in any order and others are ignored. Raises if one is missing.
+    """
     pin_utc(spark)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    header = spark.read.option("header", True).csv(path).columns
+    if missing := [name for name in schema.fieldNames() if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    kinds = {f.name: f.dataType for f in schema.fields}
+    found = StructType([StructField(name, kinds.get(name, StringType()), True) for name in header])
+    return spark.read.schema(found).option("header", True).csv(path).select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)

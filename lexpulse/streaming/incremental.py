@@ -1,123 +1,75 @@
 """Daily incremental merge of newly arrived events and feedback into stored enriched events.
 
-State kept between batches, all in one ``TableStore``:
-
-* ``kept_events`` and ``kept_feedback``: the winning raw delivery per id so far;
-* ``enriched``: enriched events for everything merged so far.
-
-A batch (one arrival day) only recomputes the events it can change: events
-delivered that day, and the events named by the old and the new winner of any
-feedback record delivered that day (a redelivered rating can move to another
-answer). Untouched rows are carried over by an anti join on those ids, so the
-work per batch follows the batch, not the history; the stored table is
-rewritten as a new version (copy on write). All three tables of a batch share
-one version id and the enriched table is committed last; the next batch reads
-the state at the enriched table's latest version, so a batch that failed
-half-way is simply applied again. Deduplication keeps the same winner however
-often a row is merged, so re-applying a batch changes nothing.
+A batch (one arrival day) upserts by id: it writes the winning delivery of every
+event and feedback record in it to its own folder of the store. Readers fold all
+batches with the same ``min`` over the ordering struct, so a redelivered or late
+record takes effect on earlier events, and enrich the result.
+
+A batch costs one write in proportion to its own rows, whatever the history. Its
+folder appears when the write has ended, so a batch that failed half-way leaves
+nothing to readers, and one applied again writes the same folder.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from lexpulse.operators import cleaning, enrich
-from lexpulse.operators.joins import broadcast_max_rows, has_at_most
-from lexpulse.sources.session import shared_dir
 from lexpulse.sources.schemas import RAW_EVENTS, RAW_FEEDBACK
-from lexpulse.sources.store import TableStore
+from lexpulse.streaming import changelog
+from lexpulse.streaming.jobs import EVENT_COLUMNS, FEEDBACK_COLUMNS
+from lexpulse.streaming.ordering import EVENT_ORDER, FEEDBACK_ORDER, unpack, winners
 
 MERGED_COLUMNS = (
     "event_id", "user_id", "workspace_id", "module_tag", "response_latency_ms", "created_at", "event_date",
     "week_start", "feedback_record_count", "valid_feedback_count", "positive_feedback_count",
     "negative_feedback_count", "critical_issue_count", "is_missing_user", "is_missing_workspace",
 )
+ARRIVAL_COLUMN = "arrival_date"
 
 
-def _next_version(previous: str | None, label: str) -> str:
-    seq = int(previous.split("-")[0]) + 1 if previous else 1
-    return f"{seq:08d}-{label}"
+def _kept(raw_events: DataFrame, raw_feedback: DataFrame) -> DataFrame:
+    """The winners of both feeds in one table: an event or a feedback record in each row."""
+    events = winners(raw_events, "event_id", EVENT_ORDER).withColumnRenamed("kept", "event")
+    feedback = winners(raw_feedback, "feedback_id", FEEDBACK_ORDER).withColumnRenamed("kept", "feedback")
+    return events.unionByName(feedback, allowMissingColumns=True)
 
 
-def _ids(df: DataFrame, col: str, alias: str = "event_id") -> DataFrame:
-    return df.select(F.col(col).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
+def merge_batch(raw_events: DataFrame, raw_feedback: DataFrame, store_root: str, batch: str) -> None:
+    """Merge the raw rows of one batch into the store; ``batch`` names it."""
+    changelog.write_batch(_kept(raw_events, raw_feedback), f"{store_root}/merged", batch)
 
 
-def enriched_schema(spark: SparkSession, staged_users: DataFrame, staged_workspaces: DataFrame):
-    """Schema of stored enriched events (derived by analysis, no job runs)."""
-    empty_ev = cleaning.project_staged_events(spark.createDataFrame([], RAW_EVENTS))
-    empty_fb = cleaning.project_staged_feedback(spark.createDataFrame([], RAW_FEEDBACK))
-    return enrich.enrich_events(empty_ev, empty_fb, staged_users, staged_workspaces, broadcast_dims=False).schema
+def _folded(spark: SparkSession, store_root: str, key: str, kind: str, columns: list[str]) -> DataFrame:
+    """The winner of all merged winners of one feed, as raw rows."""
+    schema = _kept(spark.createDataFrame([], RAW_EVENTS), spark.createDataFrame([], RAW_FEEDBACK)).schema
+    log = changelog.read_log(spark, f"{store_root}/merged", schema).filter(F.col(key).isNotNull())
+    return unpack(log.groupBy(key).agg(F.min(kind).alias("kept")), key, columns)
 
 
-def merge_batch(
-    store: TableStore,
-    batch_events: DataFrame,
-    batch_feedback: DataFrame,
-    staged_users: DataFrame,
-    staged_workspaces: DataFrame,
-    label: str,
-    base: str | None = None,
-    known_base: bool = False,
-    schema=None,
-    broadcast_dims: bool | None = None,
-) -> str:
-    """Merge one batch of raw rows into the stored state; returns the committed version.
-
-    ``base`` is the version to merge into; when not known it is the enriched
-    table's latest committed version.
-    """
-    spark = store.spark
-    if not known_base:
-        base = store.latest_version("enriched")
-    schema = schema or enriched_schema(spark, staged_users, staged_workspaces)
-    if base is None:
-        kept_ev = spark.createDataFrame([], RAW_EVENTS)
-        kept_fb = spark.createDataFrame([], RAW_FEEDBACK)
-        enriched = None
-    else:
-        kept_ev = store.read_data("kept_events", base, RAW_EVENTS)
-        kept_fb = store.read_data("kept_feedback", base, RAW_FEEDBACK)
-        enriched = store.read_data("enriched", base, schema)
-
-    day_events = _ids(batch_events, "event_id")
-    day_feedback = _ids(batch_feedback, "feedback_id", "feedback_id")
-
-    touched_ev = kept_ev.join(day_events, "event_id", "left_semi")
-    new_kept_ev = kept_ev.join(day_events, "event_id", "left_anti").unionByName(
-        cleaning.latest_events(touched_ev.unionByName(batch_events))
-    )
-    touched_fb = kept_fb.join(day_feedback, "feedback_id", "left_semi")
-    merged_fb = cleaning.latest_feedback(touched_fb.unionByName(batch_feedback))
-    new_kept_fb = kept_fb.join(day_feedback, "feedback_id", "left_anti").unionByName(merged_fb)
+def kept_events(spark: SparkSession, store_root: str) -> DataFrame:
+    """The raw event rows that deduplication keeps of everything merged so far."""
+    return _folded(spark, store_root, "event_id", "event", EVENT_COLUMNS)
 
-    affected = reduce(
-        DataFrame.unionByName,
-        [day_events, _ids(touched_fb, "event_id"), _ids(merged_fb, "event_id")],
-    ).distinct()
 
-    version = _next_version(base, label)
-    store.write_data("kept_events", new_kept_ev, version)
-    store.write_data("kept_feedback", new_kept_fb, version)
-    kept_ev_now = store.read_data("kept_events", version, RAW_EVENTS)
-    kept_fb_now = store.read_data("kept_feedback", version, RAW_FEEDBACK)
+def kept_feedback(spark: SparkSession, store_root: str) -> DataFrame:
+    """The same of feedback, without its free text."""
+    kept = _folded(spark, store_root, "feedback_id", "feedback", FEEDBACK_COLUMNS)
+    return kept.withColumn("free_text", F.lit(None).cast("string"))
 
-    recomputed = enrich.enrich_events(
-        cleaning.project_staged_events(kept_ev_now.join(affected, "event_id", "left_semi")),
-        cleaning.project_staged_feedback(kept_fb_now.join(affected, "event_id", "left_semi")),
+
+def stored_enriched(
+    spark: SparkSession, store_root: str, staged_users: DataFrame, staged_workspaces: DataFrame
+) -> DataFrame:
+    """Enriched events for everything merged so far."""
+    return enrich.enrich_events(
+        cleaning.project_staged_events(kept_events(spark, store_root)),
+        cleaning.project_staged_feedback(kept_feedback(spark, store_root)),
         staged_users,
         staged_workspaces,
-        broadcast_dims=broadcast_dims,
     )
-    carried = enriched.join(affected, "event_id", "left_anti") if enriched is not None else None
-    new_enriched = recomputed if carried is None else carried.unionByName(recomputed)
-    store.write_data("enriched", new_enriched, version)
-    store.commit("enriched", version, schema)
-    return version
 
 
 def arrival_days(raw_events: DataFrame, raw_feedback: DataFrame) -> list:
@@ -128,14 +80,10 @@ def arrival_days(raw_events: DataFrame, raw_feedback: DataFrame) -> list:
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
-ARRIVAL_COLUMN = "arrival_date"
-
-
 def land_by_arrival_day(df: DataFrame, path: str) -> None:
     """Write a raw feed partitioned by UTC arrival date, as daily drops arrive."""
-    df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at")).write.mode("overwrite").partitionBy(
-        ARRIVAL_COLUMN
-    ).parquet(path)
+    landed = df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at"))
+    landed.write.mode("overwrite").partitionBy(ARRIVAL_COLUMN).parquet(path)
 
 
 def arrivals_of(spark: SparkSession, path: str, schema, day) -> DataFrame:
@@ -153,39 +101,20 @@ def replay_daily(
     staged_workspaces: DataFrame,
     store_root: str,
 ) -> DataFrame:
-    """Apply every arrival day in order, then return the stored enriched rows.
+    """Merge every arrival day in order, then return the stored enriched rows.
 
     The raw feeds are first landed once, partitioned by arrival day, so each
     batch reads only its own day instead of scanning the whole history.
     """
-    store = TableStore(spark, store_root)
     events_path, feedback_path = f"{store_root}/_arrivals/events", f"{store_root}/_arrivals/feedback"
     land_by_arrival_day(raw_events, events_path)
-    land_by_arrival_day(raw_feedback, feedback_path)
-    base = store.latest_version("enriched")
-    # Dimensions are taken whole for every batch: stage them once, cut their
-    # lineage, and prove their broadcast bound once.
-    shared_dir(spark)
-    staged_users = staged_users.checkpoint(eager=True)
-    staged_workspaces = staged_workspaces.checkpoint(eager=True)
-    bound = broadcast_max_rows(staged_users)
-    dims_small = has_at_most(staged_users, bound) and has_at_most(staged_workspaces, bound)
-    schema = enriched_schema(spark, staged_users, staged_workspaces)
-    for d in arrival_days(raw_events, raw_feedback):
-        base = merge_batch(
-            store,
-            arrivals_of(spark, events_path, RAW_EVENTS, d),
-            arrivals_of(spark, feedback_path, RAW_FEEDBACK, d),
-            staged_users,
-            staged_workspaces,
-            d.isoformat(),
-            base=base,
-            known_base=True,
-            schema=schema,
-            broadcast_dims=dims_small,
+    land_by_arrival_day(raw_feedback.drop("free_text"), feedback_path)
+    slim = StructType([f for f in RAW_FEEDBACK.fields if f.name != "free_text"])
+    for day in arrival_days(raw_events, raw_feedback):
+        merge_batch(
+            arrivals_of(spark, events_path, RAW_EVENTS, day),
+            arrivals_of(spark, feedback_path, slim, day),
+            store_root,
+            str(day),
         )
-    return stored_enriched(store)
-
-
-def stored_enriched(store: TableStore) -> DataFrame:
-    return store.read("enriched").select(*MERGED_COLUMNS)
+    return stored_enriched(spark, store_root, staged_users, staged_workspaces).select(*MERGED_COLUMNS)

@@ -1,19 +1,15 @@
 """Structured Streaming jobs that keep staged events, feedback counts and weekly quality current.
 
-Sources are folders of raw Parquet files read with the raw schemas; files may
-arrive in any order, late, or redelivered. Each job keeps its progress and
-state under ``<store_root>/_progress/<job>`` so that a restarted job resumes
+Sources are raw Parquet tables, each one file or a folder of files; files may
+arrive in any order, late, or redelivered. Each job keeps its progress
+under ``<store_root>/_progress/<job>`` so that a restarted job resumes
 from the last committed micro-batch, and each micro-batch writes its output
 to its own folder of a change log, so a replayed batch never doubles rows.
 
-* Events: a streaming ``min`` over the ordering struct per event_id (update
-  mode) keeps the winning delivery in the state store; every batch logs the
-  winners that changed. The stored table folds the log with the same ``min``.
-* Feedback: a redelivered record that wins deduplication must *replace* the
-  earlier copy's contribution, which plain aggregation cannot retract, so a
-  keyed ``applyInPandasWithState`` holds the current winner per feedback_id
-  and emits count deltas (minus the old winner, plus the new one) per event.
-  The stored counts are the sum of the logged deltas.
+* Each micro-batch logs the winning delivery of every id in it, a ``min`` over an
+  ordering struct. The stored tables fold the log with the same ``min``, which gives
+  the same winner however often and in whatever order rows arrive. A redelivered
+  record so replaces the earlier copy, and the streams hold no state.
 * Weekly quality is computed from the two maintained tables and the static
   users and workspaces, so its anchor, window and partial-week flag move as
   later events arrive.
@@ -21,43 +17,43 @@ to its own folder of a change log, so a replayed batch never doubles rows.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from lexpulse.operators import cleaning, enrich, marts
 from lexpulse.operators.windows import Snapshot
 from lexpulse.sources.schemas import RAW_EVENTS, RAW_FEEDBACK
 from lexpulse.sources.session import pin_utc
-from lexpulse.streaming import changelog, feedback_state
-from lexpulse.streaming.feedback_state import FEEDBACK_STATE_SCHEMA
-from lexpulse.streaming.ordering import EVENT_ORDER, FEEDBACK_ORDER, ordering_struct, unpack, winners
-
-# The per-key state function runs in Python workers; ship it by value so that
-# workers need only pandas, not this package.
-cloudpickle.register_pickle_by_value(feedback_state)
+from lexpulse.streaming import changelog
+from lexpulse.streaming.ordering import EVENT_ORDER, FEEDBACK_ORDER, unpack, winners
 
 EVENT_COLUMNS = [f.name for f in RAW_EVENTS.fields]
-COUNT_COLUMNS = list(enrich.FEEDBACK_COUNT_COLUMNS)
+FEEDBACK_COLUMNS = [f.name for f in RAW_FEEDBACK.fields if f.name != "free_text"]
+
 
+def raw_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the raw rows at ``source``: a folder of Parquet files, a pattern, or one file.
 
-def raw_stream(spark: SparkSession, source_dir: str, schema: StructType, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw rows from Parquet files in source_dir, read with a fixed schema."""
+    Raises if nothing is there.
+    """
     pin_utc(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no raw files at {source}")
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if len(found) == 1 and found[0].isFile():
+        folder, _, name = source.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str, batch_fn, output_mode: str = "update") -> None:
+def _run(stream: DataFrame, checkpoint: str, batch_fn) -> None:
     query = (
-        query_builder.writeStream.outputMode(output_mode)
+        stream.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_fn)
         .trigger(availableNow=True)
@@ -69,86 +65,58 @@ def _run(query_builder, checkpoint: str, batch_fn, output_mode: str = "update")
 
 
 # --- events -----------------------------------------------------------------
-def _event_winner_schema(spark: SparkSession) -> StructType:
-    sample = spark.createDataFrame([], RAW_EVENTS)
-    return winners(sample, "event_id", EVENT_ORDER).schema
-
-
-def ingest_events(spark: SparkSession, source_dir: str, store_root: str, glob: str | None = "answer_events*.parquet",
-                  max_files_per_trigger: int | None = None) -> None:
-    """Consume all available event files into the events change log."""
-    log = f"{store_root}/events_log"
-    stream = raw_stream(spark, source_dir, RAW_EVENTS, glob, max_files_per_trigger)
-    kept = stream.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(
-        F.min(ordering_struct(EVENT_ORDER)).alias("kept")
-    )
-    _run(kept, f"{store_root}/_progress/events", lambda df, bid: changelog.write_batch(df, log, bid))
+def ingest_events(spark: SparkSession, source: str, store_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Log the winners of all available event files."""
+
+    def log(df: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(winners(df, "event_id", EVENT_ORDER), f"{store_root}/events_log", batch_id)
+
+    _run(raw_stream(spark, source, RAW_EVENTS, max_files_per_trigger), f"{store_root}/_progress/events", log)
 
 
 def maintained_events(spark: SparkSession, store_root: str) -> DataFrame:
     """Staged events from the change log: the winning delivery per event_id."""
-    log = changelog.read_log(spark, f"{store_root}/events_log", _event_winner_schema(spark))
-    folded = log.groupBy("event_id").agg(F.min("kept").alias("kept"))
+    schema = winners(spark.createDataFrame([], RAW_EVENTS), "event_id", EVENT_ORDER).schema
+    folded = changelog.folded(spark, f"{store_root}/events_log", schema, "event_id")
     return cleaning.project_staged_events(unpack(folded, "event_id", EVENT_COLUMNS))
 
 
-def stream_stage_events(spark: SparkSession, source_dir: str, store_root: str, **kwargs) -> DataFrame:
+def stream_stage_events(spark: SparkSession, source: str, store_root: str, **kwargs) -> DataFrame:
     """Ingest what has arrived, then return the maintained staged events."""
-    ingest_events(spark, source_dir, store_root, **kwargs)
+    ingest_events(spark, source, store_root, **kwargs)
     return maintained_events(spark, store_root)
 
 
 # --- feedback ---------------------------------------------------------------
-DELTA_SCHEMA = StructType([StructField("event_id", StringType(), True)] + [
-    StructField(c, LongType(), True) for c in COUNT_COLUMNS
-])
-
-def _log_deltas(log: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        summed = df.groupBy("event_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-        changelog.write_batch(summed, log, batch_id)
-
-    return write
-
-
-def ingest_feedback(spark: SparkSession, source_dir: str, store_root: str, glob: str | None = "answer_feedback*.parquet",
-                    max_files_per_trigger: int | None = None) -> None:
-    """Consume all available feedback files into the per-event delta log."""
-    stream = raw_stream(spark, source_dir, RAW_FEEDBACK, glob, max_files_per_trigger)
-    prepared = stream.filter(F.col("feedback_id").isNotNull()).select(
-        "feedback_id",
-        F.unix_micros("created_at").alias("created_us"),
-        "event_id",
-        "user_id",
-        F.col("thumbs").cast("long").alias("thumbs"),
-        "reason_tag",
-        F.unix_micros("ingested_at").alias("ingested_us"),
-    )
-    deltas = prepared.groupBy("feedback_id").applyInPandasWithState(
-        feedback_state.feedback_deltas, DELTA_SCHEMA, FEEDBACK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(deltas, f"{store_root}/_progress/feedback", _log_deltas(f"{store_root}/feedback_deltas"), "append")
+def ingest_feedback(spark: SparkSession, source: str, store_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Log the winners of all available feedback files, without their free text."""
+
+    def log(df: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(winners(df, "feedback_id", FEEDBACK_ORDER), f"{store_root}/feedback_log", batch_id)
+
+    _run(raw_stream(spark, source, RAW_FEEDBACK, max_files_per_trigger), f"{store_root}/_progress/feedback", log)
 
 
 def maintained_feedback_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    """Per-event feedback counts: the sum of all logged deltas, events with records only."""
-    log = changelog.read_log(spark, f"{store_root}/feedback_deltas", DELTA_SCHEMA)
-    sums = log.groupBy("event_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-    return sums.filter(F.col("feedback_record_count") > 0)
+    """Feedback counts per event from the winning delivery of each record."""
+    schema = winners(spark.createDataFrame([], RAW_FEEDBACK), "feedback_id", FEEDBACK_ORDER).schema
+    folded = changelog.folded(spark, f"{store_root}/feedback_log", schema, "feedback_id")
+    kept = unpack(folded, "feedback_id", FEEDBACK_COLUMNS).withColumn("free_text", F.lit(None).cast("string"))
+    return enrich.feedback_by_event(cleaning.project_staged_feedback(kept))
 
 
-def stream_feedback_by_event(spark: SparkSession, source_dir: str, store_root: str, **kwargs) -> DataFrame:
+def stream_feedback_by_event(spark: SparkSession, source: str, store_root: str, **kwargs) -> DataFrame:
     """Ingest what has arrived, then return the maintained per-event feedback counts."""
-    ingest_feedback(spark, source_dir, store_root, **kwargs)
+    ingest_feedback(spark, source, store_root, **kwargs)
     return maintained_feedback_counts(spark, store_root)
 
 
 # --- weekly quality ---------------------------------------------------------
-def stream_quality_weekly(spark: SparkSession, source_dir: str, store_root: str, staged_users: DataFrame,
-                          staged_workspaces: DataFrame, **kwargs) -> DataFrame:
+def stream_quality_weekly(spark: SparkSession, events_source: str, feedback_source: str, store_root: str,
+                          staged_users: DataFrame, staged_workspaces: DataFrame, **kwargs) -> DataFrame:
     """Ingest both streams, then the weekly quality mart over the maintained tables."""
-    ingest_events(spark, source_dir, store_root, **kwargs)
-    ingest_feedback(spark, source_dir, store_root, **kwargs)
+    ingest_events(spark, events_source, store_root, **kwargs)
+    ingest_feedback(spark, feedback_source, store_root, **kwargs)
     events = maintained_events(spark, store_root)
     enriched = enrich.enrich_with_counts(
         events, maintained_feedback_counts(spark, store_root), staged_users, staged_workspaces

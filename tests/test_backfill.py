@@ -9,7 +9,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lexpulse.operators import enrich, marts
+from builders import event, feedback, raw_tables
+from lexpulse.operators import backfill, enrich, marts
 from lexpulse.operators.windows import Snapshot
 from lexpulse.plans import jobs
 from lexpulse.plans.model import QualityModel
@@ -39,3 +40,12 @@ def test_backfill_matches_per_week_recomputation(spark, data_root, folder):
             else:
                 assert g["quality_score"] == pytest.approx(r["quality_score"], rel=1e-9, abs=1e-9)
     assert expected == len(got)
+
+
+def test_feedback_long_after_its_answer_changes_no_week(spark):
+    events = [event("e1", "2025-01-06 10:00"), event("e2", "2025-08-04 10:00")]
+    late = feedback("f1", "e1", -1, created="2025-07-25 10:00")
+    m = QualityModel(raw_tables(spark, events, [late]))
+    rows = backfill.quality_history_backfill(m.enriched, m.staged_feedback).collect()
+    got = {(str(r["as_of_week"]), str(r["week_start"])): r["valid_feedback_count"] for r in rows}
+    assert got == {("2025-01-06", "2025-01-06"): 0, ("2025-08-04", "2025-08-04"): 0}

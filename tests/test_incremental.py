@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from builders import event, feedback, raw_tables, ts
 from lexpulse.operators import cleaning
 from lexpulse.plans.model import QualityModel
-from lexpulse.sources.store import TableStore
 from lexpulse.streaming import incremental
 
 
@@ -47,16 +46,15 @@ def test_reapplying_a_batch_and_restarting_change_nothing(spark, tmp_path):
     raw = _feed(spark)
     m = QualityModel(raw)
     root = str(tmp_path)
-    incremental.replay_daily(spark, raw.events, raw.feedback, m.staged_users, m.staged_workspaces, root)
-    store = TableStore(spark, root)
-    before = _rows(incremental.stored_enriched(store))
+    before = _rows(incremental.replay_daily(spark, raw.events, raw.feedback, m.staged_users, m.staged_workspaces, root))
     day = F.to_date("ingested_at")
     last = F.lit("2025-10-03").cast("date")
-    # A batch that stopped before its commit leaves files that readers never see.
-    store.write_data("enriched", spark.createDataFrame([], m.enriched.schema), "99999999-crashed")
-    incremental.merge_batch(store, raw.events.filter(day == last), raw.feedback.filter(day == last),
-                            m.staged_users, m.staged_workspaces, "again")
-    assert _rows(incremental.stored_enriched(store)) == before
+    # A batch that stopped before its end leaves files that readers never see.
+    (tmp_path / "merged" / "batch_id=crashed" / "_temporary").mkdir(parents=True)
+    (tmp_path / "merged" / "batch_id=crashed" / "_temporary" / "part-0.parquet").write_bytes(b"half a file")
+    for name in ("2025-10-03", "again"):
+        incremental.merge_batch(raw.events.filter(day == last), raw.feedback.filter(day == last), root, name)
+    assert _rows(incremental.stored_enriched(spark, root, m.staged_users, m.staged_workspaces)) == before
 
 
 def test_kept_rows_match_deduplication(spark, tmp_path):
@@ -64,6 +62,5 @@ def test_kept_rows_match_deduplication(spark, tmp_path):
     m = QualityModel(raw)
     root = str(tmp_path)
     incremental.replay_daily(spark, raw.events, raw.feedback, m.staged_users, m.staged_workspaces, root)
-    store = TableStore(spark, root)
-    kept = store.read_data("kept_events", store.latest_version("enriched"), raw.events.schema)
+    kept = incremental.kept_events(spark, root).select(raw.events.columns)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, cleaning.latest_events(raw.events).collect()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -36,12 +37,12 @@ def test_streams_match_batch_in_reverse_order_with_restart(spark, small_dir, tmp
     # First run sees half of the files; the restarted run sees the rest.
     _land(spark, ev, land_ev, "answer_events", 0, 2)
     _land(spark, fb, land_fb, "answer_feedback", 0, 2)
-    streaming.ingest_events(spark, land_ev + "/*", store, glob=None, max_files_per_trigger=1)
-    streaming.ingest_feedback(spark, land_fb + "/*", store, glob=None, max_files_per_trigger=1)
+    streaming.ingest_events(spark, land_ev + "/*", store, max_files_per_trigger=1)
+    streaming.ingest_feedback(spark, land_fb + "/*", store, max_files_per_trigger=1)
     _land(spark, ev, land_ev, "answer_events", 2, 4)
     _land(spark, fb, land_fb, "answer_feedback", 2, 4)
-    events = streaming.stream_stage_events(spark, land_ev + "/*", store, glob=None, max_files_per_trigger=1)
-    counts = streaming.stream_feedback_by_event(spark, land_fb + "/*", store, glob=None, max_files_per_trigger=1)
+    events = streaming.stream_stage_events(spark, land_ev + "/*", store, max_files_per_trigger=1)
+    counts = streaming.stream_feedback_by_event(spark, land_fb + "/*", store, max_files_per_trigger=1)
 
     expected_events = jobs.stage_events(spark, small_dir)
     assert events.exceptAll(expected_events).count() == 0 and expected_events.exceptAll(events).count() == 0
@@ -49,12 +50,20 @@ def test_streams_match_batch_in_reverse_order_with_restart(spark, small_dir, tmp
     assert counts.exceptAll(expected_counts).count() == 0 and expected_counts.exceptAll(counts).count() == 0
 
     # Running again with nothing new changes nothing.
-    again = streaming.stream_stage_events(spark, land_ev + "/*", store, glob=None)
+    again = streaming.stream_stage_events(spark, land_ev + "/*", store)
     assert again.exceptAll(expected_events).count() == 0 and again.count() == expected_events.count()
 
 
 def test_stream_quality_weekly_matches_batch(spark, small_dir, tmp_path):
     m = jobs.model(spark, small_dir)
-    got = streaming.stream_quality_weekly(spark, small_dir, str(tmp_path / "q"), m.staged_users, m.staged_workspaces)
+    for name in ("answer_events", "answer_feedback"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / name))
+    got = streaming.stream_quality_weekly(spark, str(tmp_path / "answer_events"), str(tmp_path / "answer_feedback"),
+                                          str(tmp_path / "q"), m.staged_users, m.staged_workspaces)
     expected = m.quality_weekly
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_missing_source_raises(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streaming.stream_stage_events(spark, str(tmp_path / "nothing"), str(tmp_path / "store"))

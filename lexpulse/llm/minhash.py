@@ -20,6 +20,8 @@ POSITIONS = 1 << 20
 #: 0.75 share no band once in about 6,000 pairs.
 BANDS, ROWS = 32, 5
 _SET_BLOCK = 4096
+#: At most about so many sets, and bytes of sets, make a block when all are compared.
+_BLOCK_SETS, _BLOCK_BYTES = 1000, 1 << 25
 
 
 @cache
@@ -104,9 +106,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with the same set are one node. Nodes that share a band of their
     circulant MinHash signatures are candidates, and every link is confirmed on
-    full sets. A few rounds compare each node with only one partner, which joins
+    full sets. Two rounds compare each node with only one partner, which joins
     large groups of copies at a cost in proportion to their size; then
-    every remaining pair of candidates that lie in different groups is compared.
+    all candidates that still lie in different groups are compared in blocks.
 
     Null and empty texts have no shingles and are linked with nothing. A row
     without an id has a null ``component_id`` unless its group holds an id, and is
@@ -128,9 +130,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(sets.dropDuplicates(["node"]), "sets")
 
     links = groups = None
-    for turn in range(4):
-        pairs = _one_partner_each(members, groups, turn) if turn < 3 else _all_across(members, groups)
-        found = _confirmed(pairs, sets, percent)
+    for turn in range(3):
+        if turn < 2:
+            found = _confirmed(_one_partner_each(members, groups, turn), sets, percent)
+        else:
+            found = _links_across(members, groups, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "confirmed")
         groups = stored(components(links), "groups")
 
@@ -167,13 +171,50 @@ def _one_partner_each(members: DataFrame, groups: DataFrame | None, turn: int) -
     return pairs.groupBy(F.col("node").alias("a")).agg(F.min("first").alias("first")).select("a", F.col("first.node").alias("b"))
 
 
-def _all_across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of candidates that lie in different groups."""
+def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups, from comparing all candidates of each band that still holds several.
+
+    A band's members are dealt to blocks of bounded size, and every two blocks meet
+    in one task, which returns at most one link for two groups.
+    """
     grouped = _grouped(members, groups)
     mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = stored(grouped.join(mixed.select("band"), "band"), "open")
-    other = rest.select("band", F.col("node").alias("b"), F.col("root").alias("other"))
-    return rest.join(other, "band").where("root < other").select(F.col("node").alias("a"), "b").distinct()
+    rest = stored(grouped.join(mixed.select("band"), "band").join(sets, "node"), "open")
+    size = F.greatest(F.count("*") / _BLOCK_SETS, F.sum(F.length("shingles")) / _BLOCK_BYTES)
+    rest = rest.join(rest.groupBy("band").agg(F.ceil(size).alias("blocks")), "band")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = rest.select("*", own.alias("own"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    dealt = dealt.select(
+        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "shingles"
+    )
+    return dealt.groupBy("band", "low", "high").applyInArrow(_linked(percent), "a binary, b binary")
+
+
+def _linked(percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        nodes = block.column("node").to_pylist()
+        _, roots = np.unique(np.array(block.column("root").to_pylist(), dtype="S16"), return_inverse=True)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        shared = seen[column] > 1
+        row, column = row[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+            a, b = np.searchsorted(column, [low, low + 2048])
+            part = np.zeros((len(sets), 2048), dtype=np.float32)
+            part[row[a:b], column[a:b] - low] = 1
+            common += part @ part.T
+        alike = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        x, y = np.nonzero(alike & (roots[:, None] < roots))
+        _, first = np.unique(roots[x] * len(sets) + roots[y], return_index=True)
+        names = [pa.array([nodes[i] for i in ends[first]], pa.binary()) for ends in (x, y)]
+        return pa.table(names, names=["a", "b"])
+
+    return compare
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lexpulse.llm.words import hash_spans, text_bytes, word_bounds
 
 #: Training uses about so many labelled rows at most, chosen by a hash of their ids.
-MOST_ROWS = 20_000
+MOST_ROWS = 8_000
 #: Words are dealt to so many features.
 FEATURES = 1 << 22
 _BETWEEN = np.ones(256, dtype=bool)

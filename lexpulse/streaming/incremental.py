@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lexpulse.operators import cleaning, enrich
 from lexpulse.sources.schemas import RAW_EVENTS, RAW_FEEDBACK
@@ -82,15 +82,13 @@ def arrival_days(raw_events: DataFrame, raw_feedback: DataFrame) -> list:
 
 def land_by_arrival_day(df: DataFrame, path: str) -> None:
     """Write a raw feed partitioned by UTC arrival date, as daily drops arrive."""
-    landed = df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at"))
+    landed = df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at")).hint("rebalance", ARRIVAL_COLUMN)
     landed.write.mode("overwrite").partitionBy(ARRIVAL_COLUMN).parquet(path)
 
 
 def arrivals_of(spark: SparkSession, path: str, schema, day) -> DataFrame:
-    """One day's landed rows; the date filter prunes to that day's partition."""
-    with_day = StructType([*schema.fields, StructField(ARRIVAL_COLUMN, DateType(), True)])
-    landed = spark.read.schema(with_day).parquet(path)
-    return landed.filter(F.col(ARRIVAL_COLUMN) == F.lit(day)).drop(ARRIVAL_COLUMN)
+    """One day's landed rows, from that day's folder alone; none if the feed brought nothing."""
+    return changelog.read_log(spark, f"{path}/{ARRIVAL_COLUMN}={day}", schema)
 
 
 def replay_daily(

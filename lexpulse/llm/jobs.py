@@ -14,6 +14,8 @@ from lexpulse.llm.language_model import score_texts
 from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
 from lexpulse.llm.packing import pack_documents
+from lexpulse.llm.pieces import decode_pieces, encode_texts
+from lexpulse.llm.search import search_texts
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
 from lexpulse.llm.vectors import near_duplicate_vectors
 
@@ -59,3 +61,14 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under a model learnt from six in seven of them."""
     return score_texts(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for every twentieth of them."""
+    return search_texts(table(spark, data_dir, "documents"), F.col("doc_id") % 20 == 0)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and a digest of the text decoded from them."""
+    decoded = decode_pieces(encode_texts(table(spark, data_dir, "documents")))
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("text_sha256"))

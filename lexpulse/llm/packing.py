@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lexpulse.llm.storage import stored
-from lexpulse.llm.words import text_bytes
+from lexpulse.llm.words import gathered, space_parts
 
 Filling = tuple[tuple[int, int], ...]
 
@@ -49,24 +49,11 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
     Such a vocabulary never joins what stands before a single space with what
     follows, so texts are cut there and each distinct part is encoded once.
-    Texts with two spaces in a row are encoded whole.
+    Other texts are encoded whole.
     """
     encoding, token_bytes = _encoding(path)
     encode = lambda text: encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
-    raw, offsets = text_bytes(texts)
-    space = raw == 32
-    cut = np.zeros(len(raw) + 1, dtype=bool)
-    cut[:-1] = space
-    doubled = np.flatnonzero(space[1:] & space[:-1])
-    whole = np.unique(np.searchsorted(offsets, doubled, side="right") - 1)
-    for i in whole.tolist():
-        cut[offsets[i] : offsets[i + 1]] = False
-    cut[offsets] = True
-    bounds = np.flatnonzero(cut)
-    opens = np.zeros(len(raw) + 1, dtype=bool)
-    opens[offsets] = True
-    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw))
-    first = opens[bounds[:-1]]
+    parts, first, text_first = space_parts(texts)
     inner = parts.filter(pa.array(~first)).dictionary_encode()
     inner_ids = encode("".join(inner.dictionary.to_pylist()))
     ends = np.cumsum(pc.binary_length(inner.dictionary).to_numpy())
@@ -77,10 +64,8 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     index = np.empty(len(parts), dtype=np.int64)
     index[~first] = inner.indices.to_numpy()
     index[first] = len(inner_sizes) + np.arange(len(outer))
-    counts = sizes[index]
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    places = np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], counts) + np.arange(ends[-1])
-    return flat[places], ends[np.searchsorted(bounds, offsets)]
+    taken, ends = gathered(flat, sizes, index)
+    return taken, ends[text_first]
 
 
 def _pieces(path: str, room: int, end_id: int, with_ids: bool):

@@ -117,3 +117,33 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         else:
             sets.append(np.zeros(0, dtype=np.uint64))
     return sets
+
+
+def space_parts(texts: pa.Array, whole: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts cut before single spaces: the parts, which of them open a text, and each text's first part (plus the total).
+
+    Texts with two spaces in a row or one at the end stay whole, and so do those
+    marked in ``whole``. An empty text has no part.
+    """
+    raw, offsets = text_bytes(texts)
+    space = np.append(raw == 32, False)
+    cut = space.copy()
+    last = np.zeros(len(raw) + 1, dtype=bool)
+    last[offsets[1:] - 1] = True
+    odd = np.flatnonzero(space[:-1] & (space[1:] | last[:-1]))
+    marked = set(np.searchsorted(offsets, odd, side="right") - 1) | set(np.flatnonzero(whole) if whole is not None else ())
+    for i in marked:
+        cut[offsets[i] : offsets[i + 1]] = False
+    cut[offsets] = True
+    bounds = np.flatnonzero(cut)
+    opens = np.zeros(len(raw) + 1, dtype=bool)
+    opens[offsets] = True
+    parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(raw))
+    return parts, opens[bounds[:-1]], np.searchsorted(bounds, offsets)
+
+
+def gathered(ids: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with the given ``sizes``, taken in the order of ``index``, and where each begins (plus the total)."""
+    counts = sizes[index]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return ids[np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], counts) + np.arange(ends[-1])], ends

@@ -19,6 +19,8 @@ CLASSES = 1000
 #: Words whose counts are sent to every task; the counts of all others are joined.
 KNOWN = 100_000
 _END, _RARE = 0, 1
+#: Every context counts as seen so often with classes by their frequency, which keeps rare contexts near it.
+_PRIOR = 20
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,7 @@ def fit_classes(pairs: np.ndarray, size: int = 32, noise: int = 10, steps: int =
     """
     n = pairs.shape[1]
     seen = pairs.reshape(n, 2, n).transpose(1, 0, 2).astype(np.float32)
+    seen += _PRIOR * seen.sum(axis=(0, 1)) / max(seen.sum(), 1)
     seen /= max(seen.sum(), 1)
     frequency = seen.sum(axis=(0, 1)) + np.float32(1e-7)
     drawn = noise * seen.sum(axis=2, keepdims=True) * frequency

@@ -41,7 +41,8 @@ class ToxicityModel:
         table = np.zeros(FEATURES, dtype=np.float32)
         table[self.words] = self.weights
         margins = np.array([table[own].sum(dtype=np.float64) for own in _features(texts)]) + self.bias
-        return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-margins))
 
 
 def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 1000) -> ToxicityModel:

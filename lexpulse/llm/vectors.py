@@ -16,25 +16,26 @@ from lexpulse.llm.storage import stored
 
 #: A filter's direction joins one of ``CODE`` random directions for each of two halves.
 CODE = 256
-#: A vector exceeds a filter when its product with the direction is at least so many
-#: standard deviations of a random vector's. Two vectors with a cosine of 0.9 then share
-#: about fifteen filters; fewer than one pair in a thousand shares none.
-CAP = 3.0
+#: The share of random directions that exceed a filter. A vector exceeds about thirty
+#: filters, and two with a cosine of 0.9 share about twelve of them.
+CAP = 0.0005
 #: At most about so many vectors of a filter make a block.
 _BLOCK = 1000
 
 
 @cache
-def _code(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random rotation and the directions for the two halves of a vector."""
+def _code(width: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The least product with a filter, a random rotation and the directions for the two halves of a vector."""
     rng = np.random.default_rng(31)
+    one, others = rng.standard_normal(200_000), rng.chisquare(max(width - 1, 1), 200_000)
+    least = float(np.quantile(one * np.sqrt(width / (one**2 + others)), 1 - CAP))
     rotation = np.linalg.qr(rng.standard_normal((width, width)))[0]
     halves = []
     for size in (width // 2, width - width // 2):
         words = rng.standard_normal((CODE, max(size, 1)))[:, :size]
         norms = np.linalg.norm(words, axis=1, keepdims=True)
         halves.append(words / np.where(norms == 0, 1, norms) * np.sqrt(size))
-    return rotation, *halves
+    return least, rotation, *halves
 
 
 def filters(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +46,7 @@ def filters(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first one that is too small, so only filters in the list are visited. Every
     vector also gets its largest filter.
     """
-    rotation, left, right = _code(unit.shape[1])
+    least, rotation, left, right = _code(unit.shape[1])
     turned = unit @ rotation
     half = unit.shape[1] // 2
     a, b = turned[:, :half] @ left.T, turned[:, half:] @ right.T
@@ -53,7 +54,7 @@ def filters(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     falling = -np.take_along_axis(b, order, axis=1)
     rows, found = [], []
     for i in range(len(unit)):
-        ends = np.searchsorted(falling[i], a[i] - CAP, side="right")
+        ends = np.searchsorted(falling[i], a[i] - least, side="right")
         ends[np.argmax(a[i])] = max(ends[np.argmax(a[i])], 1)
         first = np.repeat(np.arange(CODE), ends)
         inner = np.arange(len(first)) - np.repeat(np.cumsum(ends) - ends, ends)

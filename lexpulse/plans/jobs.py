@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from lexpulse.operators import approx, checks, cleaning, profile, reconcile, serving, uncertainty, windows
+from lexpulse.operators.latency_effect import feedback_latency_effect as latency_effect
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
 from lexpulse.sources.readers import read_table
@@ -408,3 +409,9 @@ def feedback_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = model(spark, data_dir)
     return mix(m.staged_feedback, m.staged_events, m.snapshot)
+
+
+def feedback_latency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive feedback by latency band and module, and what faster answers could gain."""
+    m = model(spark, data_dir)
+    return latency_effect(m.staged_events, m.staged_feedback)

@@ -26,7 +26,7 @@ from lexpulse.operators.windows import WINDOW_WEEKS
 HORIZON_DAYS = 7 * (WINDOW_WEEKS - 1)
 
 
-def _as_of_weeks(first: F.Column, last: F.Column) -> F.Column:
+def as_of_weeks(first: F.Column, last: F.Column) -> F.Column:
     """Mondays from first to last inclusive, as an exploded column."""
     return F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
 
@@ -43,7 +43,7 @@ def quality_history_backfill(enriched: DataFrame, staged_feedback: DataFrame, sl
     )
     as_of = weekly.select(F.col("week_start").alias("as_of_week"), F.col("latest_date").alias("dataset_anchor_date"))
     event_side = weekly.select(
-        _as_of_weeks(F.col("week_start"), F.date_add("week_start", HORIZON_DAYS)).alias("as_of_week"),
+        as_of_weeks(F.col("week_start"), F.date_add("week_start", HORIZON_DAYS)).alias("as_of_week"),
         "week_start",
         "event_count",
         "valid_latency_count",
@@ -62,7 +62,7 @@ def quality_history_backfill(enriched: DataFrame, staged_feedback: DataFrame, sl
         # Later feedback comes after the last as-of week that still shows its event's week.
         .filter(F.col("given_week") <= F.date_add("week_start", HORIZON_DAYS))
         .select(
-            _as_of_weeks(F.greatest("week_start", "given_week"), F.date_add("week_start", HORIZON_DAYS)).alias("as_of_week"),
+            as_of_weeks(F.greatest("week_start", "given_week"), F.date_add("week_start", HORIZON_DAYS)).alias("as_of_week"),
             "week_start",
             (F.col("rows") * rated.cast("long")).alias("valid"),
             (F.col("rows") * (F.col("thumbs") == 1).cast("long")).alias("positive"),

@@ -162,26 +162,9 @@ def confidence_tier(
     return out
 
 
-def workspace_health(
-    enriched: DataFrame, staged_workspaces: DataFrame, snapshot: Snapshot, slo_ms: int = LATENCY_SLO_MS
-) -> DataFrame:
-    """Every known workspace: both periods' activity, deterioration, risk score and confidence.
-
-    A workspace that went completely silent gets engagement 1 but no other
-    component, so it has no risk score; that is deliberate, as there is no
-    evidence to score.
-    """
-    per_ws = period_metrics(enriched, snapshot, "workspace_id", slo_ms)
-    totals = per_ws.agg(
-        F.sum("recent_event_count").alias("_recent_total"),
-        F.sum("previous_event_count").alias("_previous_total"),
-    )
+def health_measures() -> dict[str, Column]:
+    """Activity, deterioration, risk score and confidence from a workspace's and the platform's period counts."""
     zero = F.lit(0).cast("bigint")
-    base = (
-        staged_workspaces.select("workspace_id", "country", "plan", "firm_size_bucket", "signup_date")
-        .join(per_ws, "workspace_id", "left")
-        .crossJoin(F.broadcast(totals))
-    )
     r_events = F.coalesce(F.col("recent_event_count"), zero)
     p_events = F.coalesce(F.col("previous_event_count"), zero)
     r_valid = F.coalesce(F.col("_recent_valid"), zero)
@@ -204,6 +187,45 @@ def workspace_health(
         satisfaction.isNotNull() & performance.isNotNull() & engagement.isNotNull(),
         weighted_score(list(zip(RISK_WEIGHTS, components))),
     )
+    return {
+        "recent_event_count": r_events,
+        "previous_event_count": p_events,
+        "recent_valid_feedback_count": r_valid,
+        "previous_valid_feedback_count": p_valid,
+        "recent_positive_feedback_rate": r_pos,
+        "previous_positive_feedback_rate": p_pos,
+        "recent_latency_slo_rate": r_slo,
+        "previous_latency_slo_rate": p_slo,
+        "recent_platform_activity_share": r_share,
+        "previous_platform_activity_share": p_share,
+        "satisfaction_deterioration": satisfaction,
+        "performance_deterioration": performance,
+        "relative_engagement_deterioration": engagement,
+        "risk_score": risk,
+        "risk_confidence": confidence_tier(r_events, p_events, r_valid, p_valid),
+        "available_risk_components": present.cast("int"),
+    }
+
+
+def workspace_health(
+    enriched: DataFrame, staged_workspaces: DataFrame, snapshot: Snapshot, slo_ms: int = LATENCY_SLO_MS
+) -> DataFrame:
+    """Every known workspace: both periods' activity, deterioration, risk score and confidence.
+
+    A workspace that went completely silent gets engagement 1 but no other
+    component, so it has no risk score; that is deliberate, as there is no
+    evidence to score.
+    """
+    per_ws = period_metrics(enriched, snapshot, "workspace_id", slo_ms)
+    totals = per_ws.agg(
+        F.sum("recent_event_count").alias("_recent_total"),
+        F.sum("previous_event_count").alias("_previous_total"),
+    )
+    base = (
+        staged_workspaces.select("workspace_id", "country", "plan", "firm_size_bucket", "signup_date")
+        .join(per_ws, "workspace_id", "left")
+        .crossJoin(F.broadcast(totals))
+    )
     return base.select(
         "workspace_id",
         "country",
@@ -215,20 +237,5 @@ def workspace_health(
         snapshot.days_from_week(-22).alias("previous_period_end"),
         snapshot.days_from_week(-21).alias("recent_period_start"),
         snapshot.days_from_week(6).alias("recent_period_end"),
-        r_events.alias("recent_event_count"),
-        p_events.alias("previous_event_count"),
-        r_valid.alias("recent_valid_feedback_count"),
-        p_valid.alias("previous_valid_feedback_count"),
-        r_pos.alias("recent_positive_feedback_rate"),
-        p_pos.alias("previous_positive_feedback_rate"),
-        r_slo.alias("recent_latency_slo_rate"),
-        p_slo.alias("previous_latency_slo_rate"),
-        r_share.alias("recent_platform_activity_share"),
-        p_share.alias("previous_platform_activity_share"),
-        satisfaction.alias("satisfaction_deterioration"),
-        performance.alias("performance_deterioration"),
-        engagement.alias("relative_engagement_deterioration"),
-        risk.alias("risk_score"),
-        confidence_tier(r_events, p_events, r_valid, p_valid).alias("risk_confidence"),
-        present.cast("int").alias("available_risk_components"),
+        *(measure.alias(name) for name, measure in health_measures().items()),
     )

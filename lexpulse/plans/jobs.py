@@ -9,8 +9,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexpulse.operators import approx, checks, cleaning, profile, reconcile, serving, uncertainty, windows
+from lexpulse.operators import change_drivers, feed_volume, health_history, retention, review_sample
 from lexpulse.operators.latency_effect import feedback_latency_effect as latency_effect
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
@@ -319,7 +321,7 @@ def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.plans.validation import metric_validation as validate
 
-    return validate(model(spark, data_dir).materialized())
+    return validate(model(spark, data_dir).materialized(include_marts=True))
 
 
 def _run_store(spark: SparkSession, job: str) -> str:
@@ -415,3 +417,44 @@ def feedback_latency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive feedback by latency band and module, and what faster answers could gain."""
     m = model(spark, data_dir)
     return latency_effect(m.staged_events, m.staged_feedback)
+
+
+# --- reviews and adoption -------------------------------------------------------
+def feed_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily answers and ratings against the usual volume of that weekday, to notice a broken feed."""
+    m = model(spark, data_dir)
+    # The oldest day shown looks back four weeks. Older copies of an event never keep it in range.
+    first_day = m.snapshot.days_from_week(-49 - max(feed_volume.USUAL_DAYS))
+    events = cleaning.stage_events(m.raw.events.filter(F.col("created_at") >= first_day.cast("timestamp")))
+    return feed_volume.feed_volume_watch(events, m.staged_feedback, windows.snapshot_window(m.raw.events))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who started in a week, how many still ask questions in each later one, by plan."""
+    m = model(spark, data_dir)
+    return retention.user_retention(m.staged_events, m.staged_users, m.staged_workspaces)
+
+
+def quality_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments moved the positive feedback rate, and how much is only a shift in who rates."""
+    m = model(spark, data_dir)
+    return change_drivers.quality_change_drivers(m.recent, m.snapshot)
+
+
+def legal_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of answers per legal area and jurisdiction, with weights."""
+    m = model(spark, data_dir)
+    return review_sample.legal_review_sample(m.staged_events, m.staged_workspaces)
+
+
+def workspace_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score and confidence of every workspace as of each past week."""
+    m = model(spark, data_dir)
+    return health_history.workspace_health_history(m.enriched, m.staged_feedback, m.staged_workspaces)
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts and store the ten dashboard views computed from them."""
+    from lexpulse.plans.dashboard import refresh_dashboard as refresh
+
+    return refresh(spark, data_dir, _run_store(spark, "refresh_dashboard"))

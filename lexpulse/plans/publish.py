@@ -46,12 +46,9 @@ def build_marts(spark: SparkSession, data_dir: str, store_root: str, version: st
     gated = _with_marts(m, frozen)
     report = suite.check_report(gated)
     blocked = suite.blocking_failures(report).limit(1).count() > 0
-    store = TableStore(spark, store_root)
-    version = version or new_version()
-    rows = []
-    for name, df in frozen.items():
-        count = store.write(name, df, version) if not blocked else df.count()
-        rows.append((name, count, not blocked))
+    if not blocked:
+        TableStore(spark, store_root).write(frozen, version or new_version())
+    rows = [(name, df.count(), not blocked) for name, df in frozen.items()]
     return spark.createDataFrame(rows, BUILD_SCHEMA)
 
 
@@ -73,9 +70,7 @@ def publish_marts(spark: SparkSession, data_dir: str, store_root: str, version:
     m = QualityModel.from_dir(spark, data_dir).materialized()
     store = TableStore(spark, store_root)
     version = version or new_version()
-    store.write("enrich_events", m.enriched, version, partition_by=("week_start",))
-    for name, df in marts_of(m).items():
-        store.write(name, df, version)
+    store.write({"enrich_events": m.enriched, **marts_of(m)}, version, {"enrich_events": ["week_start"]})
     return read_back_counts(store, STORED_TABLES)
 
 

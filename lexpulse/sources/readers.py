@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lexpulse.sources.schemas import TABLE_SCHEMAS
@@ -28,17 +29,22 @@ def read_table(
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV file with the columns and types of ``schema``, matched by name; empty fields are null.
+    """Headed CSV files with the columns and types of ``schema``, matched by name; empty fields are null.
 
-    Columns may come in any order and others are ignored. Raises if one is missing.
+    Columns may come in any order and others are ignored. Quoted values may hold line
+    breaks, so a file is read by one task: export large tables as many files. Raises if a
+    column is missing, if files differ in their headers, or if a value has the wrong type.
     """
     pin_utc(spark)
-    header = spark.read.option("header", True).csv(path).columns
+    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    header = reader.csv(path).columns
     if missing := [name for name in schema.fieldNames() if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     kinds = {f.name: f.dataType for f in schema.fields}
     found = StructType([StructField(name, kinds.get(name, StringType()), True) for name in header])
-    return spark.read.schema(found).option("header", True).csv(path).select(*schema.fieldNames())
+    text = {name for name, kind in kinds.items() if isinstance(kind, StringType)}
+    columns = [F.nullif(F.col(name), F.lit("")).alias(name) if name in text else F.col(name) for name in schema.fieldNames()]
+    return reader.schema(found).csv(path).select(*columns)
 
 
 @dataclass(frozen=True)

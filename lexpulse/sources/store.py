@@ -1,11 +1,11 @@
 """Versioned stored tables under a root folder.
 
-Each write of a table goes to a fresh version folder ``<root>/<table>/v=<version>``
-and, only after that write has committed, appends one record to the table's
-commit log ``<root>/<table>/_commits``. Readers open the newest committed
-version, so a job stopped mid-write leaves readers the previous complete
-version, and a rerun of the same version rewrites the same folder. Old
-versions are kept; removing them is a retention decision for the operator.
+Tables are written to fresh version folders ``<root>/<table>/v=<version>``. Only when
+all tables of a version are complete does one file in the commit log ``<root>/_commits``
+name them. Readers open the newest committed version, so a job stopped mid-write leaves
+them the previous version of every table, never a mixture, and a rerun of the same
+version rewrites the same folders. Old versions are kept; removing them is a retention
+decision for the operator.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 COMMIT_SCHEMA = StructType(
     [
+        StructField("table_name", StringType(), False),
         StructField("version", StringType(), False),
-        StructField("row_count", LongType(), True),
         StructField("committed_at", TimestampType(), True),
         StructField("schema_json", StringType(), True),
     ]
@@ -35,52 +37,41 @@ def new_version() -> str:
 
 
 class TableStore:
-    """Stored tables with atomic version switch by commit record."""
+    """Stored tables whose versions become current together, by one commit record."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log = f"{self.root}/_commits"
 
     def _path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"
 
-    def _commits(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
     def write(
-        self, name: str, df: DataFrame, version: str, partition_by: tuple[str, ...] = (), count: bool = True
-    ) -> int | None:
-        """Write df as version ``version`` of table ``name`` and commit it; returns its row count."""
-        self.write_data(name, df, version, partition_by)
-        rows = self.spark.read.parquet(self._path(name, version)).count() if count else None
-        self.commit(name, version, df.schema, rows)
-        return rows
-
-    def write_data(self, name: str, df: DataFrame, version: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Write the files of a version without committing it (readers do not see it yet)."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._path(name, version))
-
-    def commit(self, name: str, version: str, schema: StructType, rows: int | None = None) -> None:
-        """Make a written version the current one for readers."""
-        committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(version, rows, committed_at, schema.json())], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits(name))
-
-    def read_data(self, name: str, version: str, schema: StructType) -> DataFrame:
-        """The files of a known version read with a known schema (no commit-log lookup)."""
-        return self.spark.read.schema(schema).parquet(self._path(name, version)).select(*schema.fieldNames())
+        self, tables: Mapping[str, DataFrame], version: str, partition_by: Mapping[str, Sequence[str]] | None = None
+    ) -> None:
+        """Write all ``tables`` as ``version``, then make them current in one step.
+
+        ``partition_by`` names the folder columns of a table; its rows are brought
+        together by them first, so each folder gets few files.
+        """
+        for name, df in tables.items():
+            folders = (partition_by or {}).get(name, ())
+            writer = df.repartition(*folders, F.pmod(F.hash(*df.columns), F.lit(8))).write if folders else df.write
+            writer.mode("overwrite").parquet(self._path(name, version), partitionBy=list(folders) or None)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        records = [(name, version, now, df.schema.json()) for name, df in tables.items()]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
 
     def _commit(self, name: str, version: str | None):
-        """The commit record of a version (the newest when version is None), or None."""
+        """The commit record of a table's version (the newest when version is None), or None."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._log)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
+        log = log.filter(F.col("table_name") == name)
         if version is not None:
             log = log.filter(F.col("version") == version)
         return log.orderBy(F.col("version").desc()).limit(1).first()

@@ -21,11 +21,11 @@ def test_publish_round_trip(spark, small_dir, tmp_path):
 
 def test_uncommitted_version_is_invisible(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
-    store.write("t", spark.range(3), "v1")
+    store.write({"t": spark.range(3)}, "v1")
     # A write that never commits (as after a stop mid-write) leaves the old version current.
     spark.range(10).write.parquet(str(tmp_path / "s" / "t" / "v=v2"))
     assert store.latest_version("t") == "v1" and store.read("t").count() == 3
-    store.write("t", spark.range(5), "v3")
+    store.write({"t": spark.range(5)}, "v3")
     assert store.read("t").count() == 5 and store.read("t", "v1").count() == 3
 
 

@@ -17,6 +17,8 @@ from lexpulse.operators.latency_effect import feedback_latency_effect as latency
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
 from lexpulse.sources.readers import read_table
+from lexpulse.sources.session import shared_dir
+from lexpulse.sources.store import TableStore, new_version
 
 
 def model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -299,9 +301,12 @@ def source_profile_sections(m: QualityModel) -> list[tuple[str, DataFrame, tuple
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-form source profile, stored as the data-profile receipt and read back."""
     m = model(spark, data_dir).materialized()
     parts = [profile.to_long_form(name, df, keys) for name, df, keys in source_profile_sections(m)]
-    return reduce(DataFrame.unionByName, parts)
+    store, version = TableStore(spark, _run_store(spark, "source_profile")), new_version()
+    store.write({"profile_receipt": reduce(DataFrame.unionByName, parts)}, version)
+    return store.read("profile_receipt", version)
 
 
 # --- reconciliation ------------------------------------------------------------
@@ -319,16 +324,18 @@ def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lexpulse.plans.validation import metric_validation as validate
+    """Reconcile the marts with a second computation; the result is stored with its evidence as the validation receipt."""
+    from lexpulse.plans.audit import receipt, validation_sections
 
-    return validate(model(spark, data_dir).materialized(include_marts=True))
+    store, version = TableStore(spark, _run_store(spark, "metric_validation")), new_version()
+    (name, summary, keys), *evidence = validation_sections(model(spark, data_dir).materialized(include_marts=True))
+    summary = summary.checkpoint()
+    store.write({"metric_validation": summary, "validation_receipt": receipt("validation", [(name, summary, keys), *evidence])}, version)
+    return store.read("metric_validation", version)
 
 
 def _run_store(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's stored tables inside the shared checkpoint folder."""
-    from lexpulse.sources.session import shared_dir
-    from lexpulse.sources.store import new_version
-
     return f"{shared_dir(spark)}/lexpulse-store/{job}/{new_version()}"
 
 
@@ -458,3 +465,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.plans.dashboard import refresh_dashboard as refresh
 
     return refresh(spark, data_dir, _run_store(spark, "refresh_dashboard"))
+
+
+def audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and validate the marts, write both receipts, and list what changed since last week's close."""
+    from lexpulse.plans.audit import audit_run as audit
+
+    return audit(spark, data_dir, _run_store(spark, "audit_run"))

@@ -48,3 +48,19 @@ def test_page_texts(spark):
     assert got[:5] == [(0, "A & b\n\nOne bold word\n\nTwo lines"), (1, ""), (2, ""), (3, "x"), (3, "x")]
     assert got[5:] == [(10 + i, f"Story {i}\n\nMore of {i}") for i in range(8)]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_wrappers_do_not_remove_content(spark):
+    story = lambda i: f"<p>Story {i} goes on for a while and a while</p>"
+    side = "<div class=sidebar>Our house</div>"
+    rows = [
+        (0, "http://a.org/1", f"<div class='content has-sidebar'>{side}<article>{story(0)}</article></div>"),
+        (1, "http://b.org/1", f"<form id=page>{side}<main>{story(1)}</main></form>"),
+        (2, "http://c.org/1", f"<div class='content has-sidebar'>{side}<div>{story(2)}</div></div>"),
+        (3, "http://d.org/1", f"<article>{story(3)}</article><aside><article>Read this too</article></aside>"),
+        (4, "http://e.org/1", f"<main>{story(4)}<div id=comments><article class=comment-body>First!</article></div></main>"),
+    ]
+    rows += [(i, f"http://f.org/{i}", f"<p>Top</p><div class=social-page>{side}{story(i)}</div>") for i in range(5, 13)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert got == {i: f"Story {i} goes on for a while and a while" for i in range(13)}

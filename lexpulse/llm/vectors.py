@@ -16,9 +16,12 @@ from lexpulse.llm.storage import stored
 
 #: A filter's direction joins one of ``CODE`` random directions for each of two halves.
 CODE = 256
-#: The share of random directions that exceed a filter. A vector exceeds about thirty
-#: filters, and two with a cosine of 0.9 share about twelve of them.
-CAP = 0.0005
+#: The share of random directions that exceed a filter. A vector exceeds about 130
+#: filters. Fewer lose more links: of 20,000 pairs with a cosine of 0.90 to 0.92, 15
+#: share no filter; with thirty filters a vector, 1,653 share none.
+CAP = 0.002
+#: Vectors whose filters are listed at once, which bounds a task's memory.
+_ROWS = 256
 #: At most about so many vectors of a filter make a block.
 _BLOCK = 1000
 
@@ -87,7 +90,7 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (batch.slice(low, _ROWS) for batch in batches for low in range(0, batch.num_rows, _ROWS)):
         lengths = np.array([len(v.as_buffer()) for v in batch.column("unit")])
         for length in np.unique(lengths):
             part = batch.filter(pa.array(lengths == length))
@@ -101,7 +104,7 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "node": part.column("node").take(at),
                     "copies": part.column("copies").take(at),
                     "unit": part.column("unit").take(at),
-                    "caps": pa.array([own[i].tobytes() for i in range(len(own))], pa.binary()).take(at),
+                    "caps": pa.array([own[i].astype(np.uint16).tobytes() for i in range(len(own))], pa.binary()).take(at),
                 }
             )
 
@@ -118,7 +121,7 @@ def _linked(least: float):
         if low != high:
             close &= own[:, None] != own
         i, j = np.nonzero(close)
-        caps = [np.frombuffer(v.as_buffer(), np.int32) for v in block.column("caps")]
+        caps = [np.frombuffer(v.as_buffer(), np.uint16) for v in block.column("caps")]
         width = CODE * CODE
         member = np.zeros((len(x), (width + 7) // 8), dtype=np.uint8)
         for row, mine in enumerate(caps):

@@ -10,7 +10,7 @@ import pytest
 
 from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
-from lexpulse.llm.vectors import near_duplicate_vectors
+from lexpulse.llm.vectors import filters, near_duplicate_vectors
 
 
 def _words(seed: int, n: int) -> list[str]:
@@ -93,3 +93,14 @@ def test_vectors_equal_all_pairs_compared(spark):
     expected = [(i, int(degree[i]), roots[i], roots[i] == i) for i in range(len(rows))]
     assert got == expected + [(100 + i, 0, 100 + i, True) for i in range(len(odd))]
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_barely_close_vectors_share_a_filter():
+    rng = np.random.default_rng(6)
+    a, b = rng.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9, 0.92, (2000, 1))
+    own = [set(zip(*(x.tolist() for x in filters(v)))) for v in (a, cosine * a + np.sqrt(1 - cosine**2) * b)]
+    assert len({row for row, _ in own[0] & own[1]}) >= 1990

@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexpulse.llm.storage import stored
-from lexpulse.llm.words import word_hashes
+from lexpulse.llm.words import mix, word_hashes
 
-#: Words with a class of their own in the neural model; all others share one.
+#: Words with a class of their own in the neural model; others share one and are told apart by the word before.
 CLASSES = 1000
 #: Words whose counts are sent to every task; the counts of all others are joined.
 KNOWN = 100_000
 _END, _RARE = 0, 1
 #: Every context counts as seen so often with classes by their frequency, which keeps rare contexts near it.
 _PRIOR = 20
+#: The classes foretell so many tokens after each word, besides those counted there.
+_BACKED = 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of the most frequent words, most frequent first, and log10 probabilities of classes."""
+    """Counts of the most frequent words, most frequent first, log10 probabilities of classes, and how often a rare word follows each."""
 
     words: np.ndarray
     counts: np.ndarray
     log_probs: np.ndarray
+    rare_after: np.ndarray
     texts: int
     tokens: int
     types: int
@@ -69,6 +72,30 @@ def _contexts(ranks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return context, classes[1:], first[:-1] + np.arange(len(first) - 1)
 
 
+def _word_pairs(hashes: np.ndarray, ranks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every token a key of it and the word before, and whether one of them has no class of its own."""
+    words = np.concatenate([[_END], np.insert(hashes, first[1:], _END)]).view(np.uint64)
+    rare = np.concatenate([[False], np.insert((ranks < 0) | (ranks >= CLASSES), first[1:], False)])
+    return (mix(words[:-1]) ^ words[1:]).view(np.int64), rare[:-1] | rare[1:]
+
+
+def _rare_pairs(known: np.ndarray):
+    """Counts of word pairs with a rare word; ``word`` is the second one unless its count is in ``known``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = _Ranks(known)
+        for batch in batches:
+            hashes, first = word_hashes(batch.column("text"))
+            hashes = hashes.view(np.int64)
+            rank = ranks.of(hashes)
+            keys, chosen = _word_pairs(hashes, rank, first)
+            words, sent = np.insert(hashes, first[1:], _END)[chosen], np.insert(rank, first[1:], 0)[chosen] < 0
+            keys, at, n = np.unique(keys[chosen], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pa.array(keys), "word": pa.array(words[at], mask=~sent[at]), "n": pa.array(n)})
+
+    return count
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, counts = np.unique(word_hashes(batch.column("text"))[0].view(np.int64), return_counts=True)
@@ -160,7 +187,16 @@ def _scored(model: LanguageModel):
             n_tokens = np.diff(first) + 1
             other = hashes[~known]
             offsets = np.concatenate([[0], np.cumsum(~known)])[first]
-            neural = np.add.reduceat(model.log_probs[context, target].astype(np.float64), start)
+            by_class = model.log_probs[context, target].astype(np.float64)
+            by_word = np.insert((own - np.log10(model.rare_mass)) * rare, first[1:], 0.0)
+            pairs, chosen = _word_pairs(hashes, rank, first)
+            before = np.concatenate([[-1], np.insert(rank, first[1:], -1)])[:-1]
+            after_rare = np.concatenate([[False], np.insert(rare, first[1:], False)])[:-1]
+            follow = np.where(after_rare, np.append(model.counts, 0)[before], model.rare_after[context // 2]) * chosen
+            neural = np.add.reduceat(by_class - np.log10(1 + follow / _BACKED), start)
+            foretold = 10 ** (by_class * after_rare + by_word)[chosen]
+            pair_offsets = pa.array(np.concatenate([[0], np.cumsum(chosen)])[first + np.arange(len(first))], pa.int32())
+            pairs = pa.StructArray.from_arrays([pa.array(pairs[chosen]), pa.array(foretold)], ["pair", "foretold"])
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column("id"),
@@ -170,6 +206,7 @@ def _scored(model: LanguageModel):
                     "base": pa.array(sums(own) + end - n_tokens * np.log10(model.tokens + model.types + 1)),
                     "score": pa.array(neural + sums(own * rare) - sums(rare) * np.log10(model.rare_mass)),
                     "others": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(other)),
+                    "pairs": pa.ListArray.from_arrays(pair_offsets, pairs),
                 }
             )
             row += batch.num_rows
@@ -185,9 +222,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Tokens are a text's words and one end. All training texts are counted. The
     most frequent words have a class in a log-bilinear model; others share a
-    class and its probability by their frequency, with a share for unseen words, so
-    the probabilities after any context sum to 1. The model and the most frequent counts have a
-    fixed size and are sent to all tasks; the counts of other words are joined.
+    class and its probability by their frequency, with a share for unseen words. Where the
+    word or the one before has no class of its own, this is mixed with how often the one
+    followed the other, so every word has its context, and the probabilities after any
+    context sum to 1. The model and the most frequent counts have a fixed size and are sent
+    to all tasks; the counts of other words and of word pairs grow with the texts and are joined.
 
     Null and empty texts are a lone end. Rows without an id are held out. Repeated
     rows get equal scores, and each counts in training. Without training texts every
@@ -208,19 +247,28 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     seen = np.zeros(2 * width * width, dtype=np.int64)
     seen[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     model = LanguageModel(
-        words, known, fit_classes(seen.reshape(2 * width, width)), texts, total["n"] + texts, total["types"] + (texts > 0)
+        words, known, fit_classes(seen.reshape(2 * width, width)), seen.reshape(width, 2, width)[:, 0, _RARE], texts, total["n"] + texts, total["types"] + (texts > 0)
+    )
+
+    follow = training.select("text").mapInArrow(_rare_pairs(words), "pair long, word long, n long")
+    follow = stored(follow.groupBy("pair", "word").agg(F.sum("n").alias("n")), "word_pairs")
+    joined = follow.where("word is not null").join(counts.withColumnRenamed("n", "found"), "word")
+    follow = follow.where("word is null").select("pair", F.col("n").cast("double").alias("times")).unionByName(
+        joined.select("pair", F.expr("n / (found + 1)").alias("times"))
     )
 
-    schema = "row long, n_tokens long, n_known long, base double, score double, others array<long>"
+    schema = "row long, n_tokens long, n_known long, base double, score double, others array<long>, pairs array<struct<pair: long, foretold: double>>"
     scored = stored(rows.mapInArrow(_scored(model), f"id {rows.schema['id'].dataType.simpleString()}, {schema}"), "scores")
     others = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-    others = others.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("sum"))
-    return scored.drop("others").join(others, "row", "left").select(
+    others = others.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("sum"), F.sum(F.log10(1 + F.col("n") / _BACKED)).alias("less"))
+    pairs = scored.select("row", F.inline("pairs")).join(follow, "pair")
+    pairs = pairs.groupBy("row").agg(F.sum(F.log10(1 + F.col("times") / (_BACKED * F.col("foretold")))).alias("gain"))
+    return scored.drop("others", "pairs").join(others, "row", "left").join(pairs, "row", "left").select(
         F.col("id").alias(id_col),
         _held_out("id").alias("held_out"),
         "n_tokens",
         F.expr("n_known + coalesce(more, 0L)").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.expr("base + coalesce(sum, 0D)").alias("base_score"),
-        F.expr("score + coalesce(sum, 0D)").alias("score"),
+        F.expr("score + coalesce(sum - less, 0D) + coalesce(gain, 0D)").alias("score"),
     )

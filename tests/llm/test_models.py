@@ -58,6 +58,14 @@ def test_language_model_counts_and_beats_word_frequency(spark):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_knows_what_follows_rare_words(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"x{i} y{i}" for i in rng.choices(range(3000), k=20)) for _ in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = score_texts(docs).where("held_out").collect()
+    assert sum(r["score"] - r["base_score"] for r in out) > 0.8 * sum(r["n_tokens"] for r in out)
+
+
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(9).integers(0, 50, (40, 20))
     assert np.allclose((10.0 ** fit_classes(pairs, steps=20)).sum(axis=1), 1, atol=1e-4)

@@ -14,6 +14,7 @@ from lexpulse.llm.language_model import score_texts
 from lexpulse.llm.lines import drop_repeated_lines
 from lexpulse.llm.minhash import near_duplicates
 from lexpulse.llm.packing import pack_documents
+from lexpulse.llm.phrases import mine_phrases
 from lexpulse.llm.pieces import decode_pieces, encode_texts
 from lexpulse.llm.search import search_texts
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
@@ -72,3 +73,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and a digest of the text decoded from them."""
     decoded = decode_pieces(encode_texts(table(spark, data_dir, "documents")))
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("text_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together best, over all documents."""
+    return mine_phrases(table(spark, data_dir, "documents"))

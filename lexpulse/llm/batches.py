@@ -13,11 +13,13 @@ BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in order, in slices of about ``limit`` bytes of ``column``; empty batches vanish."""
+    """The rows of all batches in order, in slices of about ``limit`` bytes (or list items) of ``column``; empty batches vanish."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
         bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for low, high in zip(bounds[:-1], bounds[1:]):

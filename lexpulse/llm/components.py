@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,19 @@ def components(links: DataFrame) -> DataFrame:
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, smaller node first, without links from a node to itself."""
     return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def spanning(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same rows as all links ``i``-``j`` do, one less than the rows in each group."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, root[i], low)
+        np.minimum.at(new, root[j], low)
+        new = new[new]
+        if (new == root).all():
+            break
+        root = new[root]
+    joined = np.flatnonzero(root != np.arange(n))
+    return joined, root[joined]

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexpulse.llm.components import components
+from lexpulse.llm.batches import slices
+from lexpulse.llm.components import components, spanning
 from lexpulse.llm.storage import stored
 from lexpulse.llm.words import mix, shingle_sets
 
@@ -53,7 +54,7 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(12).integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-    for batch in batches:
+    for batch in slices(batches):
         sets = shingle_sets(batch.column("text"), 5)
         lows = np.array([signature(s) for s in sets], dtype=np.uint64).reshape(-1, BANDS, ROWS)
         keys = mix((lows * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
@@ -71,15 +72,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in range(0, batch.num_rows, 500):
-            sets = shingle_sets(batch.column("text").slice(part, 500), 5)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "node": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
-                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
-                }
-            )
+    for batch in slices(batches):
+        sets = shingle_sets(batch.column("text"), 5)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "node": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
+                "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
+            }
+        )
 
 
 def _alike(percent: int):
@@ -175,7 +175,7 @@ def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, percen
     """Links between different groups, from comparing all candidates of each band that still holds several.
 
     A band's members are dealt to blocks of bounded size, and every two blocks meet
-    in one task, which returns at most one link for two groups.
+    in one task, which returns one link less than the groups that it joins.
     """
     grouped = _grouped(members, groups)
     mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -192,8 +192,7 @@ def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, percen
 
 def _linked(percent: int):
     def compare(block: pa.Table) -> pa.Table:
-        nodes = block.column("node").to_pylist()
-        _, roots = np.unique(np.array(block.column("root").to_pylist(), dtype="S16"), return_inverse=True)
+        _, first, roots = np.unique(np.array(block.column("root").to_pylist(), dtype="S16"), return_index=True, return_inverse=True)
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.column("shingles")]
         sizes = np.array([len(s) for s in sets])
         _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -210,9 +209,8 @@ def _linked(percent: int):
             common += part @ part.T
         alike = 100 * common >= percent * (sizes[:, None] + sizes - common)
         x, y = np.nonzero(alike & (roots[:, None] < roots))
-        _, first = np.unique(roots[x] * len(sets) + roots[y], return_index=True)
-        names = [pa.array([nodes[i] for i in ends[first]], pa.binary()) for ends in (x, y)]
-        return pa.table(names, names=["a", "b"])
+        groups = block.column("root").take(pa.array(first))
+        return pa.table([groups.take(pa.array(ends)) for ends in spanning(roots[x], roots[y], len(first))], names=["a", "b"])
 
     return compare
 

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexpulse.llm.batches import slices
 from lexpulse.llm.words import gathered, space_parts
 
 #: How pieces write a space.
@@ -59,12 +60,10 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 5000):
-                part = batch.slice(low, 5000)
-                ids, first = piece_ids(part.column("text"), path)
-                arrays = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_pydict({"id": part.column("id"), "piece_ids": arrays})
+        for batch in slices(batches):
+            ids, first = piece_ids(batch.column("text"), path)
+            arrays = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "piece_ids": arrays})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     out = rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, piece_ids array<int>")
@@ -76,7 +75,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None, id_col: str
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "piece_ids", 1 << 20):
             ids = [x.values.to_numpy().tolist() if x.is_valid else [] for x in batch.column("piece_ids")]
             texts = _processor(path).decode(ids, num_threads=1) if ids else []
             yield batch.append_column("text", pa.array(texts, pa.string()))

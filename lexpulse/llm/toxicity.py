@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lexpulse.llm.batches import slices
 from lexpulse.llm.words import hash_spans, text_bytes, word_bounds
 
 #: Training uses about so many labelled rows at most, chosen by a hash of their ids.
@@ -37,10 +39,14 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
+    @cached_property
+    def _table(self) -> np.ndarray:
         table = np.zeros(FEATURES, dtype=np.float32)
         table[self.words] = self.weights
-        margins = np.array([table[own].sum(dtype=np.float64) for own in _features(texts)]) + self.bias
+        return table
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        margins = np.array([self._table[own].sum(dtype=np.float64) for own in _features(texts)]) + self.bias
         with np.errstate(over="ignore"):
             return 1 / (1 + np.exp(-margins))
 
@@ -85,7 +91,7 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 1000) -> Toxicit
 
 
 def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [s.tobytes() for s in _features(batch.column("text"))]
         yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "words": pa.array(sets, pa.binary())})
 
@@ -128,18 +134,21 @@ def score_toxicity(
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             score = pa.array(model.scores(batch.column("text")), pa.float64())
-            yield batch.drop_columns(["text"]).append_column("score", score)
+            yield batch.select(kept).append_column("score", score)
 
+    # A text that is wanted back is sent once.
+    names = {c: "text" if c == text_col else f"other_{c}" for c in others}
     rows = docs.select(
-        F.col(text_col).alias("text"), F.col(id_col).alias("id"), *(F.col(c).alias(f"other_{c}") for c in others)
+        F.col(text_col).alias("text"), F.col(id_col).alias("id"), *(F.col(c).alias(name) for c, name in names.items() if c != text_col)
     )
-    out = rows.mapInArrow(scored, StructType([*rows.schema.fields[1:], StructField("score", DoubleType())]))
+    kept = [c for c in rows.columns if c != "text" or text_col in others]
+    out = rows.mapInArrow(scored, StructType([*(rows.schema[c] for c in kept), StructField("score", DoubleType())]))
     return out.select(
         F.col("id").alias(id_col),
         held_out("id").alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        *(F.col(f"other_{c}").alias(c) for c in others),
+        *(F.col(name).alias(c) for c, name in names.items()),
     )

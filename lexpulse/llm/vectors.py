@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexpulse.llm.components import components
+from lexpulse.llm.components import components, spanning
 from lexpulse.llm.storage import stored
 
 #: A filter's direction joins one of ``CODE`` random directions for each of two halves.
@@ -133,7 +133,7 @@ def _linked(least: float):
         for a in range(0, len(i), 4096):
             first[a : a + 4096] = ~(member[i[a : a + 4096]] & member[j[a : a + 4096]]).any(axis=1)
         links = np.bincount(i[first], copies[j[first]], len(x)) + np.bincount(j[first], copies[i[first]], len(x))
-        spare = _spanning(i, j, len(x))
+        spare = spanning(i, j, len(x))
         nodes = block.column("node").combine_chunks()
         counted = np.flatnonzero(links)
         return pa.table(
@@ -147,22 +147,6 @@ def _linked(least: float):
     return compare
 
 
-def _spanning(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same rows as all links ``i``-``j`` do, one less than the rows in each group."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, root[i], low)
-        np.minimum.at(new, root[j], low)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new[root]
-    joined = np.flatnonzero(root != np.arange(n))
-    return joined, root[joined]
-
-
 def near_duplicate_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9
 ) -> DataFrame:

@@ -33,49 +33,59 @@ _NEVER = 255
 _MOST_SLOTS = 1 << 26
 
 
-_ENCODED = pa.schema(
-    [("shard", pa.int32()), ("words", pa.binary()), ("lang", pa.string()), ("n", pa.int64()), ("phrase", pa.binary()), ("word", pa.string())]
-)
-
-
-def _rows(**columns: pa.Array) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([columns.get(x.name, pa.nulls(size, x.type)) for x in _ENCODED], schema=_ENCODED)
+def _keyed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row; each word's start, end, text and key, which equal words of a language share."""
+    raw, offsets = text_bytes(batch.column("text"))
+    starts, ends, first = word_bounds(raw, offsets, _BETWEEN)
+    langs = batch.column("lang").dictionary_encode()
+    seeds = [hashlib.blake2b(x.encode(), digest_size=8).digest() for x in langs.dictionary.to_pylist()]
+    text = np.repeat(np.arange(batch.num_rows), np.diff(first))
+    seeds = np.frombuffer(b"".join(seeds), np.uint64)[langs.indices.to_numpy()[text]]
+    return raw, starts, ends, text, np.maximum(mix(hash_spans(raw, starts, ends) ^ seeds), np.uint64(1))
 
 
 def _encoded(shards: int):
-    """Three kinds of rows: texts as 8-byte words, 0 between pieces; how many words a language has; each word's spelling, once per task."""
+    """Texts as the keys of their words, 0 between pieces; and rows that say how many words a language has."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn, spelt = TaskContext.get().partitionId(), np.zeros(0, np.uint64)
-        for turn, batch in enumerate(slices(batches), turn):
-            raw, offsets = text_bytes(batch.column("text"))
-            starts, ends, first = word_bounds(raw, offsets, _BETWEEN)
-            langs = batch.column("lang").dictionary_encode()
-            seeds = [hashlib.blake2b(x.encode(), digest_size=8).digest() for x in langs.dictionary.to_pylist()]
-            seeds = np.frombuffer(b"".join(seeds), np.uint64)[langs.indices.to_numpy()]
-            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            words = np.maximum(mix(hash_spans(raw, starts, ends) ^ seeds[text]), np.uint64(1))
+        for turn, batch in enumerate(slices(batches), TaskContext.get().partitionId()):
+            raw, starts, _, text, words = _keyed(batch)
             piece = np.cumsum(_BREAK[raw])[starts] + text
-            cut = np.flatnonzero(piece[1:] != piece[:-1]) + 1
-            yield _rows(shard=pa.array([turn % shards], pa.int32()), words=pa.array([np.insert(words, cut, 0).tobytes()], pa.binary()))
+            words = np.insert(words, np.flatnonzero(piece[1:] != piece[:-1]) + 1, 0)
+            langs = batch.column("lang").dictionary_encode()
             n = np.bincount(langs.indices.to_numpy()[text], minlength=len(langs.dictionary))
-            yield _rows(lang=langs.dictionary, n=pa.array(n.astype(np.int64)))
-            found, at = np.unique(words, return_index=True)
-            new = ~np.isin(found, spelt, assume_unique=True)
-            spelt, at = np.union1d(spelt, found[new]), at[new]
-            bounds = np.stack([starts, ends], axis=1).ravel().astype(np.int64)
-            lower = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint8)
-            parts = pa.LargeStringArray.from_buffers(max(len(bounds) - 1, 0), pa.py_buffer(bounds), pa.py_buffer(lower))
-            yield _rows(
-                phrase=_phrases([found[new]]),
-                lang=batch.column("lang").take(pa.array(text[at])),
-                word=parts.take(pa.array(2 * at)).cast(pa.string()),
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "shard": pa.array(np.append(turn % shards, np.full(len(n), -1)), pa.int32()),
+                    "words": pa.array([words.tobytes(), *[None] * len(n)], pa.binary()),
+                    "lang": pa.array([None, *langs.dictionary.to_pylist()], pa.string()),
+                    "n": pa.array([None, *n.tolist()], pa.int64()),
+                }
             )
 
     return encode
 
 
+def _spelling(wanted: np.ndarray):
+    """The spelling of the words whose slots are ``wanted``, once per task."""
+    bits = len(wanted).bit_length() - 1
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for batch in slices(batches):
+            raw, starts, ends, text, words = _keyed(batch)
+            chosen = np.flatnonzero(wanted[_slots([words], bits)])
+            found, at = np.unique(words[chosen], return_index=True)
+            new = ~np.isin(found, known, assume_unique=True)
+            known, found, at = np.union1d(known, found[new]), found[new], chosen[at[new]]
+            lower = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint8)
+            spelt = [lower[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            langs = batch.column("lang").take(pa.array(text[at])).cast(pa.string())
+            yield pa.RecordBatch.from_pydict({"key": _phrases([found]), "lang": langs, "word": pa.array(spelt, pa.string())})
+
+    return spell
+
+
 def _phrases(words: list[np.ndarray]) -> pa.Array:
     """Phrases as bytes, eight for each word."""
     size = 8 * len(words)
@@ -140,9 +150,8 @@ def _reached(frequent: DataFrame, bits: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _frequent(texts: DataFrame, words: int, least: int, shards: int) -> DataFrame:
+def _frequent(texts: DataFrame, bits: int, least: int, shards: int) -> DataFrame:
     """``phrase`` and ``n`` of all phrases that occur at least ``least`` times; ``texts`` has ``shard`` and ``words``."""
-    bits = min(max((words // 8).bit_length(), 16), _MOST_SLOTS.bit_length() - 1)
     reached = np.full(1 << bits, _NEVER, dtype=np.uint8)
     scan, latest, done, open_ = 0, 0, [], None
     while scan < latest + shards:
@@ -189,16 +198,16 @@ def mine_phrases(
     Other columns are ignored. ``shards`` changes the work, never the result.
     """
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    schema = "shard int, words binary, lang string, n long, phrase binary, word string"
-    encoded = stored(rows.mapInArrow(_encoded(shards), schema), "phrase_texts", folders="shard")
+    encoded = stored(rows.mapInArrow(_encoded(shards), "shard int, words binary, lang string, n long"), "phrase_texts", folders="shard")
     sizes = encoded.where("n is not null").groupBy("lang").agg(F.sum("n").alias("n"))
     words = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = stored(_frequent(encoded, words, least, shards), "frequent_phrases")
+    bits = min(max((words // 8).bit_length(), 16), _MOST_SLOTS.bit_length() - 1)
+    counts = stored(_frequent(encoded, bits, least, shards), "frequent_phrases")
 
     found = counts.where(F.length("phrase") > 8).withColumnRenamed("n", "a")
-    scored = _weakest_cut(found, counts).join(_contained(found, contained), "phrase", "left_anti")
+    scored = stored(_weakest_cut(found, counts).join(_contained(found, contained), "phrase", "left_anti"), "scored_phrases")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text"))
-    ranked = _spelt(scored, encoded.where("word is not null")).withColumn("rank", place).where(F.col("rank") <= top)
+    ranked = _spelt(scored, rows, bits).withColumn("rank", place).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
 
 
@@ -222,13 +231,15 @@ def _contained(found: DataFrame, percent: int) -> DataFrame:
     return found.join(longer, "phrase").where(mostly).select("phrase")
 
 
-def _spelt(phrases: DataFrame, spelling: DataFrame) -> DataFrame:
-    """Phrases with their language and ``text``."""
+def _spelt(phrases: DataFrame, texts: DataFrame, bits: int) -> DataFrame:
+    """Phrases with their language and ``text``, from reading ``texts`` once more for the spelling of their words."""
     places = phrases.select("phrase", F.explode(F.expr("sequence(0, int(length(phrase) / 8) - 1)")).alias("i"))
     places = places.withColumn("key", F.expr("substring(phrase, 8 * i + 1, 8)"))
-    words = spelling.select(F.col("phrase").alias("key"), "lang", "word").join(places.select("key").distinct(), "key", "left_semi")
+    wanted = np.zeros(1 << bits, dtype=bool)
+    wanted[_reached(places.select(F.col("key").alias("phrase")).distinct(), bits)] = True
+    words = texts.mapInArrow(_spelling(wanted), "key binary, lang string, word string")
     words = words.groupBy("key").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
-    texts = places.join(words, "key").groupBy("phrase").agg(
+    spelt = places.join(words, "key").groupBy("phrase").agg(
         F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("i", "word"))).alias("words")
     )
-    return phrases.join(texts.select("phrase", "lang", F.array_join("words.word", " ").alias("text")), "phrase")
+    return phrases.join(spelt.select("phrase", "lang", F.array_join("words.word", " ").alias("text")), "phrase")

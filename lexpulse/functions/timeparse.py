@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text: date, 'T' or space, time, optional fraction of up to six digits,
-# then 'Z', a +hh:mm / -hh:mm offset, or nothing (meaning UTC).
-UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+# then 'Z', a +hh:mm / -hh:mm offset, or nothing (meaning UTC). A line feed may not follow.
+UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_utc_text(c: Column | str) -> Column:

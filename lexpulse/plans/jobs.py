@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexpulse.operators import approx, checks, cleaning, profile, reconcile, serving, uncertainty, windows
-from lexpulse.operators import change_drivers, feed_volume, health_history, retention, review_sample
+from lexpulse.operators import breakpoints, change_drivers, feed_volume, health_history, orphan_match, rate_ranking
+from lexpulse.operators import rating_delay, retention, review_sample, silence, sittings
 from lexpulse.operators.latency_effect import feedback_latency_effect as latency_effect
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
@@ -472,3 +473,39 @@ def audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.plans.audit import audit_run as audit
 
     return audit(spark, data_dir, _run_store(spark, "audit_run"))
+
+
+# --- what young, small or odd samples can tell -----------------------------------
+def rating_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that each closed week will have once late ones are in, so a young week is not taken for a decline."""
+    m = model(spark, data_dir)
+    return rating_delay.rating_delay_forecast(m.staged_events, m.staged_feedback, m.snapshot.anchor_date)
+
+
+def quality_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a module's positive feedback rate shifted, to hold against releases."""
+    m = model(spark, data_dir)
+    return breakpoints.quality_breakpoints(m.recent, m.snapshot)
+
+
+def workspace_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workspaces by satisfaction, without one or two ratings putting a small customer first or last."""
+    return rate_ranking.workspace_rate_ranking(model(spark, data_dir).workspace_health)
+
+
+def question_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' questions grouped into sittings, and which of them end in a down-vote."""
+    m = model(spark, data_dir)
+    return sittings.question_sittings(m.staged_events, m.staged_feedback)
+
+
+def orphan_rating_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of unknown answers with the answer that their user saw last, to repair broken links."""
+    m = model(spark, data_dir)
+    return orphan_match.orphan_rating_match(m.staged_events, m.staged_feedback)
+
+
+def workspace_silence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By plan, the share of workspaces still active so many weeks after their first question."""
+    m = model(spark, data_dir)
+    return silence.workspace_silence_curve(m.staged_events, m.staged_workspaces, m.snapshot.anchor_date)

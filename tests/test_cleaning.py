@@ -72,6 +72,7 @@ def test_user_times_in_mixed_formats(spark):
         ("u4", None, "admin", "2025-07-24 01:19:33", False),
         ("u5", "w1", "admin", "24/07/2025", False),
         ("u6", "w1", "admin", None, False),
+        ("u7", "w1", "admin", "2025-07-24T01:19:33Z\n", False),
     ]
     raw = raw_tables(spark, [event("e", "2025-10-01 10:00")], users=users)
     out = {r["user_id"]: r for r in rows(cleaning.stage_users(raw.users))}
@@ -79,7 +80,7 @@ def test_user_times_in_mixed_formats(spark):
     assert out["u2"]["created_at"] == ts("2025-07-24 01:19:33") and out["u2"]["user_role"] == "partner"
     assert out["u3"]["created_at"] == dt.datetime(2025, 7, 24, 2, 49, 33, 123456)
     assert out["u4"]["created_at"] == ts("2025-07-24 01:19:33")
-    assert out["u5"]["created_at"] is None and out["u6"]["created_at"] is None
+    assert out["u5"]["created_at"] is None and out["u6"]["created_at"] is None and out["u7"]["created_at"] is None
 
 
 def test_workspace_labels(spark):

@@ -21,7 +21,7 @@ def test_history_matches_per_week_recomputation(spark, data_root, folder):
     data_dir = folder_or_skip(data_root, folder)
     history = jobs.workspace_health_history(spark, data_dir).collect()
     m = QualityModel.from_dir(spark, data_dir)
-    events, ratings = m.staged_events.cache(), m.staged_feedback.cache()
+    events, ratings = m.staged_events.checkpoint(), m.staged_feedback.checkpoint()
     weeks = sorted({r["as_of_week"] for r in history})
     assert weeks == sorted(r[0] for r in events.select(F.trunc("event_date", "week")).dropna().distinct().collect())
     for week in {weeks[0], weeks[len(weeks) // 2], weeks[-2], weeks[-1]}:

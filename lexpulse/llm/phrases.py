@@ -161,7 +161,7 @@ def _frequent(texts: DataFrame, bits: int, least: int, shards: int) -> DataFrame
         counts = found.groupBy("phrase", "since").agg(F.sum("n").alias("n"))
         # A phrase whose cycle ends is kept only if it is frequent.
         ends = F.col("since") == scan - shards + 1
-        counts = stored(counts.where(~ends | (F.col("n") >= least)), "phrase_counts")
+        counts = stored(counts.where(~ends | (F.col("n") >= least)), "phrase_counts", codec="zstd")
         done.append(counts.where(ends).select("phrase", "n"))
         open_ = counts.where(~ends)
         slots = _reached(counts.where((F.col("n") >= least) & (F.length("phrase") < 8 * LONGEST)), bits)
@@ -198,7 +198,7 @@ def mine_phrases(
     Other columns are ignored. ``shards`` changes the work, never the result.
     """
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    encoded = stored(rows.mapInArrow(_encoded(shards), "shard int, words binary, lang string, n long"), "phrase_texts", folders="shard")
+    encoded = stored(rows.mapInArrow(_encoded(shards), "shard int, words binary, lang string, n long"), "phrase_texts", folders="shard", codec="zstd")
     sizes = encoded.where("n is not null").groupBy("lang").agg(F.sum("n").alias("n"))
     words = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     bits = min(max((words // 8).bit_length(), 16), _MOST_SLOTS.bit_length() - 1)

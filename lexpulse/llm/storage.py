@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lexpulse.sources.session import shared_dir
 
 
-def stored(df: DataFrame, name: str, folders: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, folders: str | None = None, codec: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     The result has no lineage, so a lost executor costs the later steps only
@@ -18,5 +18,5 @@ def stored(df: DataFrame, name: str, folders: str | None = None) -> DataFrame:
     that ask for one value skip the others.
     """
     path = f"{shared_dir(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path, partitionBy=folders)
+    df.write.option("compression", codec).parquet(path, partitionBy=folders)
     return df.sparkSession.read.schema(df.schema).parquet(path)

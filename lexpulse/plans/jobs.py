@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexpulse.operators import approx, checks, cleaning, profile, reconcile, serving, uncertainty, windows
-from lexpulse.operators import breakpoints, change_drivers, feed_volume, health_history, orphan_match, rate_ranking
-from lexpulse.operators import rating_delay, retention, review_sample, silence, sittings
+from lexpulse.operators import adoption, backtest, breakpoints, change_drivers, feed_volume, health_history, orphan_match
+from lexpulse.operators import rate_ranking, rating_delay, retention, review_sample, selection, silence, sittings
 from lexpulse.operators.latency_effect import feedback_latency_effect as latency_effect
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
 from lexpulse.sources.readers import read_table
 from lexpulse.sources.session import shared_dir
-from lexpulse.sources.store import TableStore, new_version
+from lexpulse.sources.store import TableStore, new_version, stored
 
 
 def model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -330,7 +330,7 @@ def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store, version = TableStore(spark, _run_store(spark, "metric_validation")), new_version()
     (name, summary, keys), *evidence = validation_sections(model(spark, data_dir).materialized(include_marts=True))
-    summary = summary.checkpoint()
+    summary = stored(summary, "validation_summary")
     store.write({"metric_validation": summary, "validation_receipt": receipt("validation", [(name, summary, keys), *evidence])}, version)
     return store.read("metric_validation", version)
 
@@ -408,10 +408,17 @@ def write_validation_receipt(spark: SparkSession, data_dir: str, path: str) -> N
 
 
 def write_profile_receipt(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Profile the raw sources and write the data-profile receipt as JSON to path."""
-    from lexpulse.sources.receipts import profile_receipt, write_json
+    """Profile the raw sources and write the data-profile receipt to the file ``path``, one JSON object a line."""
+    from lexpulse.sources.receipts import write_lines
 
-    write_json(profile_receipt(source_profile(spark, data_dir)), path)
+    write_lines(source_profile(spark, data_dir), path)
+
+
+def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both receipts as JSON files fit for version control, read back from them."""
+    from lexpulse.plans.audit import export_receipts as export
+
+    return export(spark, data_dir, _run_store(spark, "export_receipts"))
 
 
 def feedback_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,3 +516,29 @@ def workspace_silence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """By plan, the share of workspaces still active so many weeks after their first question."""
     m = model(spark, data_dir)
     return silence.workspace_silence_curve(m.staged_events, m.staged_workspaces, m.snapshot.anchor_date)
+
+
+def selection_adjusted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly positive rate as if all kinds of answers were rated equally often."""
+    m = model(spark, data_dir)
+    return selection.selection_adjusted_quality(m.recent, m.snapshot)
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a high risk score came before less use of the product, for every past week."""
+    m = model(spark, data_dir)
+    return backtest.risk_score_backtest(workspace_health_history(spark, data_dir), m.staged_events, m.snapshot.anchor_date)
+
+
+def adoption_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and four-weekly active users and workspaces, from daily sketches that are stored once."""
+    store, version = TableStore(spark, _run_store(spark, "adoption_by_range")), new_version()
+    store.write({"daily_sketches": adoption.daily_sketches(model(spark, data_dir).staged_events)}, version)
+    return adoption.active_by_range(store.read("daily_sketches", version))
+
+
+def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which far fewer answer events arrived than in the week before, told from the stream."""
+    from lexpulse.streaming.volume import stream_volume_alerts as run
+
+    return run(spark, f"{data_dir}/answer_events.parquet", _run_store(spark, "stream_volume_alerts"))

@@ -4,7 +4,7 @@
 events, the snapshot and the three marts. Nothing runs until a result is
 used. Jobs that read the same intermediate many times (the check report, the
 full build) call ``materialized()``, which writes staged and enriched tables
-to the shared checkpoint folder once and cuts their lineage, so that 40
+as Parquet to the shared folder once and cuts their lineage, so that 40
 checks do not recompute deduplication 40 times and a lost executor recomputes
 from the written table rather than from raw files.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexpulse.operators import cleaning, enrich, marts
 from lexpulse.operators.windows import WINDOW_WEEKS, Snapshot
 from lexpulse.sources.readers import RawTables, load_raw
-from lexpulse.sources.session import shared_dir
+from lexpulse.sources.store import stored
 
 
 class QualityModel:
@@ -106,18 +106,17 @@ class QualityModel:
 
     # lineage cut ---------------------------------------------------------
     def materialized(self, include_marts: bool = False) -> "QualityModel":
-        """A model whose staged and enriched tables (and optionally marts) are checkpointed."""
-        shared_dir(self.spark)
+        """A model whose staged and enriched tables (and optionally marts) are stored and read back."""
         frozen = {
-            "events": self.staged_events.checkpoint(eager=True),
-            "feedback": self.staged_feedback.checkpoint(eager=True),
-            "users": self.staged_users.checkpoint(eager=True),
-            "workspaces": self.staged_workspaces.checkpoint(eager=True),
+            "events": stored(self.staged_events, "events"),
+            "feedback": stored(self.staged_feedback, "feedback"),
+            "users": stored(self.staged_users, "users"),
+            "workspaces": stored(self.staged_workspaces, "workspaces"),
         }
         stage_model = QualityModel(self.raw, self._anchor_date, frozen)
-        frozen["enriched"] = stage_model.enriched.checkpoint(eager=True)
+        frozen["enriched"] = stored(stage_model.enriched, "enriched")
         out = QualityModel(self.raw, self._anchor_date, frozen)
         if include_marts:
             for name in ("module_weekly", "quality_weekly", "workspace_health"):
-                out.__dict__[name] = getattr(out, name).checkpoint(eager=True)
+                out.__dict__[name] = stored(getattr(out, name), name)
         return out

@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
-from lexpulse.sources.store import TableStore, new_version
+from lexpulse.sources.store import TableStore, new_version, stored
 
 MART_NAMES = ("module_weekly", "quality_weekly", "workspace_health")
 
@@ -36,13 +36,13 @@ def marts_of(m: QualityModel) -> dict[str, DataFrame]:
 def build_marts(spark: SparkSession, data_dir: str, store_root: str, version: str | None = None) -> DataFrame:
     """Full refresh gated by the checks; one row per mart with its rows and whether it was published.
 
-    Staged and enriched tables are checkpointed once and the marts are
-    checkpointed before the checks, so checks, counts and the write all read
+    Staged and enriched tables are stored once and the marts are
+    stored before the checks, so checks, counts and the write all read
     the same computed rows. When an error check fails nothing is written and
     the previously published versions stay current.
     """
     m = QualityModel.from_dir(spark, data_dir).materialized()
-    frozen = {name: df.checkpoint(eager=True) for name, df in marts_of(m).items()}
+    frozen = {name: stored(df, name) for name, df in marts_of(m).items()}
     gated = _with_marts(m, frozen)
     report = suite.check_report(gated)
     blocked = suite.blocking_failures(report).limit(1).count() > 0

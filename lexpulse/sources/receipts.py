@@ -1,13 +1,15 @@
 """JSON receipts of a profiling or validation run.
 
-A receipt is one JSON document assembled inside Spark: small result tables
-are folded into arrays of structs with ``collect_list`` (each holds a handful
+Receipts of any size are written line by line. The validation receipt is one JSON
+document assembled inside Spark: small result tables are folded into arrays of structs with ``collect_list`` (each holds a handful
 of rows: weeks, modules, tiers, top signals) and written with
 ``ignoreNullFields=false`` so that a null is recorded rather than dropped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -55,6 +57,21 @@ def validation_receipt(summary: DataFrame, window: DataFrame, quality: DataFrame
     return doc
 
 
-def profile_receipt(long_form: DataFrame) -> DataFrame:
-    """One row: every (section, item, metric, value) of the source profile, sorted."""
-    return long_form.agg(as_array(long_form).alias("profile"))
+def write_lines(entries: DataFrame, path: str) -> None:
+    """Write ``entries`` to the one file ``path``, a JSON object on each line, sorted by all columns.
+
+    Rows pass one by one, so the size of a receipt is no matter. An earlier file stays until the new one is complete
+    and then gives way to it in one step. Nulls are kept.
+    """
+    folder = f"{path}.{uuid.uuid4().hex}"
+    lines = entries.repartition(1).sortWithinPartitions(*entries.columns)
+    lines.write.option("ignoreNullFields", "false").json(folder)
+    spark = entries.sparkSession
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    made = fs.Path(folder)
+    files = made.getFileSystem(conf)
+    part = files.globStatus(fs.Path(folder, "part-*"))[0].getPath()
+    replace = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    replace[0] = fs.Options.Rename.OVERWRITE
+    fs.FileContext.getFileContext(made.toUri(), conf).rename(part, fs.Path(path), replace)
+    files.delete(made, True)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from lexpulse.sources.session import shared_dir
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -30,6 +32,17 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result as Parquet under the shared folder and read it back.
+
+    The result has no lineage, so a lost executor costs later steps only their own tasks,
+    and each later read takes only the columns it needs.
+    """
+    path = f"{shared_dir(df.sparkSession)}/lexpulse-store/_intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version() -> str:
     """A version id that sorts by creation time and is unique across writers."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from lexpulse.operators import checks
 from lexpulse.plans import jobs
+from lexpulse.plans.model import QualityModel
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -48,3 +50,11 @@ def test_window_filter_uses_the_scalar_anchor(spark, small_dir):
     assert "Subquery" in plan
     anchor_scans = [line for line in plan.splitlines() if "ReadSchema: struct<event_id:string,created_at:timestamp>" in line]
     assert anchor_scans  # the anchor reads two columns only
+
+
+def test_checks_on_stored_tables_read_only_what_they_need(spark, small_dir):
+    m = QualityModel.from_dir(spark, small_dir).materialized()
+    plan = plan_text(checks.check_clean_latency(m.enriched).select("event_id"))
+    assert "ReadSchema: struct<event_id:string,response_latency_ms:bigint>" in plan
+    plan = plan_text(checks.warn_orphan_feedback(m.staged_feedback, m.staged_events).select("feedback_id"))
+    assert "ReadSchema: struct<event_id:string>" in plan and "free_text" not in plan

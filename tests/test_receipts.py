@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
-from lexpulse.plans import jobs
+from lexpulse.plans import audit, jobs
 
 
 def _document(folder: Path) -> dict:
@@ -29,8 +29,26 @@ def test_validation_receipt(spark, small_dir, tmp_path):
             assert round(row["ci_low_pp"], 3) == row["ci_low_pp"]
 
 
-def test_profile_receipt(spark, small_dir, tmp_path):
-    jobs.write_profile_receipt(spark, small_dir, str(tmp_path / "profile"))
-    doc = _document(tmp_path / "profile")
-    sections = {r["section"] for r in doc["profile"]}
-    assert {"row_counts", "duplicate_rows", "latency", "frequencies", "time_range"} <= sections
+def test_profile_receipt_replaces_an_earlier_one(spark, small_dir, tmp_path):
+    path = tmp_path / "profile.json"
+    path.write_text("earlier")
+    jobs.write_profile_receipt(spark, small_dir, str(path))
+    lines = [json.loads(line) for line in path.read_text().splitlines()]
+    assert {"row_counts", "duplicate_rows", "latency", "frequencies", "time_range"} <= {r["section"] for r in lines}
+    raw = spark.read.parquet(f"{small_dir}/answer_events.parquet").count()
+    assert [r["value"] for r in lines if (r["item"], r["metric"]) == ("answer_events", "raw_rows")] == [str(raw)]
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["profile.json"]
+
+
+def test_exported_receipts_are_equal_in_two_runs(spark, small_dir, tmp_path):
+    texts = []
+    for run in ("a", "b"):
+        entries = audit.export_receipts(spark, small_dir, str(tmp_path / run)).collect()
+        texts.append([(tmp_path / run / f"{name}.json").read_text() for name in ("profile", "validation")])
+    assert texts[0] == texts[1]
+    assert len(entries) == sum(text.count("\n") for text in texts[0]) == len({tuple(r)[:4] for r in entries})
+    found = {(r["query_name"], r["item"], r["metric"]): r for r in entries}
+    assert found["metric_validation", "", "mismatches"]["number_value"] == 0
+    assert found["metric_validation", "", "status"]["text_value"] == "passed"
+    changes = [r["number_value"] for r in entries if r["metric"].endswith("_pp") and r["number_value"] is not None]
+    assert changes and all(round(x, 3) == x for x in changes)

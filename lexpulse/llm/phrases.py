@@ -45,21 +45,25 @@ def _keyed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _encoded(shards: int):
-    """Texts as the keys of their words, 0 between pieces; and rows that say how many words a language has."""
+    """The texts of each language as the keys of their words, 0 between pieces."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, batch in enumerate(slices(batches), TaskContext.get().partitionId()):
             raw, starts, _, text, words = _keyed(batch)
             piece = np.cumsum(_BREAK[raw])[starts] + text
-            words = np.insert(words, np.flatnonzero(piece[1:] != piece[:-1]) + 1, 0)
             langs = batch.column("lang").dictionary_encode()
-            n = np.bincount(langs.indices.to_numpy()[text], minlength=len(langs.dictionary))
+            lang = langs.indices.to_numpy()[text]
+            parts, sizes = [], []
+            for i in range(len(langs.dictionary)):
+                own, pieces = words[lang == i], piece[lang == i]
+                sizes.append(len(own))
+                parts.append(np.insert(own, np.flatnonzero(pieces[1:] != pieces[:-1]) + 1, 0).tobytes())
             yield pa.RecordBatch.from_pydict(
                 {
-                    "shard": pa.array(np.append(turn % shards, np.full(len(n), -1)), pa.int32()),
-                    "words": pa.array([words.tobytes(), *[None] * len(n)], pa.binary()),
-                    "lang": pa.array([None, *langs.dictionary.to_pylist()], pa.string()),
-                    "n": pa.array([None, *n.tolist()], pa.int64()),
+                    "shard": pa.array(np.full(len(parts), turn % shards), pa.int32()),
+                    "words": pa.array(parts, pa.binary()),
+                    "lang": langs.dictionary,
+                    "n": pa.array(sizes, pa.int64()),
                 }
             )
 
@@ -73,15 +77,14 @@ def _spelling(wanted: np.ndarray):
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
         for batch in slices(batches):
-            raw, starts, ends, text, words = _keyed(batch)
+            raw, starts, ends, _, words = _keyed(batch)
             chosen = np.flatnonzero(wanted[_slots([words], bits)])
             found, at = np.unique(words[chosen], return_index=True)
             new = ~np.isin(found, known, assume_unique=True)
             known, found, at = np.union1d(known, found[new]), found[new], chosen[at[new]]
             lower = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint8)
             spelt = [lower[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            langs = batch.column("lang").take(pa.array(text[at])).cast(pa.string())
-            yield pa.RecordBatch.from_pydict({"key": _phrases([found]), "lang": langs, "word": pa.array(spelt, pa.string())})
+            yield pa.RecordBatch.from_pydict({"key": _phrases([found]), "word": pa.array(spelt, pa.string())})
 
     return spell
 
@@ -102,11 +105,11 @@ def _slots(words: list[np.ndarray], bits: int) -> np.ndarray:
 
 
 def _counted(scan: int, shards: int, reached: np.ndarray):
-    """Counts in one shard of the phrases that are due, and the scan since which each is counted."""
+    """Counts in one shard of the phrases that are due, and the scan since which each is counted; single words with their language."""
     bits = len(reached).bit_length() - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in (x for batch in batches for x in batch.column("words")):
+        for text, lang in ((x, y) for batch in batches for x, y in zip(batch.column("words"), batch.column("lang"))):
             words = np.frombuffer(text.as_buffer(), np.uint64)
             inside, since, key = words != 0, np.zeros(len(words), np.uint8), words
             for length in range(1, LONGEST + 1):
@@ -120,7 +123,12 @@ def _counted(scan: int, shards: int, reached: np.ndarray):
                 _, first, n = np.unique(key[due], return_index=True, return_counts=True)
                 at = due[first]
                 yield pa.RecordBatch.from_pydict(
-                    {"phrase": _phrases([words[at + i] for i in range(length)]), "since": pa.array(since[at], pa.int32()), "n": pa.array(n)}
+                    {
+                        "phrase": _phrases([words[at + i] for i in range(length)]),
+                        "since": pa.array(since[at], pa.int32()),
+                        "lang": pa.repeat(lang, len(at)) if length == 1 else pa.nulls(len(at), pa.string()),
+                        "n": pa.array(n),
+                    }
                 )
 
     return count
@@ -151,18 +159,18 @@ def _reached(frequent: DataFrame, bits: int) -> np.ndarray:
 
 
 def _frequent(texts: DataFrame, bits: int, least: int, shards: int) -> DataFrame:
-    """``phrase`` and ``n`` of all phrases that occur at least ``least`` times; ``texts`` has ``shard`` and ``words``."""
+    """``phrase``, ``lang`` (of single words) and ``n`` of all phrases that occur at least ``least`` times; ``texts`` has ``shard`` and ``words``."""
     reached = np.full(1 << bits, _NEVER, dtype=np.uint8)
     scan, latest, done, open_ = 0, 0, [], None
     while scan < latest + shards:
-        rows = texts.where(F.col("shard") == scan % shards).select("words")
-        found = rows.mapInArrow(_counted(scan, shards, reached), "phrase binary, since int, n long")
+        rows = texts.where(F.col("shard") == scan % shards).select("words", "lang")
+        found = rows.mapInArrow(_counted(scan, shards, reached), "phrase binary, since int, lang string, n long")
         found = found if open_ is None else found.unionByName(open_)
-        counts = found.groupBy("phrase", "since").agg(F.sum("n").alias("n"))
+        counts = found.groupBy("phrase", "since", "lang").agg(F.sum("n").alias("n"))
         # A phrase whose cycle ends is kept only if it is frequent.
         ends = F.col("since") == scan - shards + 1
         counts = stored(counts.where(~ends | (F.col("n") >= least)), "phrase_counts", codec="zstd")
-        done.append(counts.where(ends).select("phrase", "n"))
+        done.append(counts.where(ends).select("phrase", "lang", "n"))
         open_ = counts.where(~ends)
         slots = _reached(counts.where((F.col("n") >= least) & (F.length("phrase") < 8 * LONGEST)), bits)
         slots = slots[reached[slots] == _NEVER]
@@ -199,15 +207,20 @@ def mine_phrases(
     """
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     encoded = stored(rows.mapInArrow(_encoded(shards), "shard int, words binary, lang string, n long"), "phrase_texts", folders="shard", codec="zstd")
-    sizes = encoded.where("n is not null").groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = encoded.groupBy("lang").agg(F.sum("n").alias("n"))
     words = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     bits = min(max((words // 8).bit_length(), 16), _MOST_SLOTS.bit_length() - 1)
     counts = stored(_frequent(encoded, bits, least, shards), "frequent_phrases")
 
-    found = counts.where(F.length("phrase") > 8).withColumnRenamed("n", "a")
-    scored = stored(_weakest_cut(found, counts).join(_contained(found, contained), "phrase", "left_anti"), "scored_phrases")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text"))
-    ranked = _spelt(scored, rows, bits).withColumn("rank", place).where(F.col("rank") <= top)
+    found = counts.where(F.length("phrase") > 8).select("phrase", F.col("n").alias("a"))
+    scored = _weakest_cut(found, counts).join(_contained(found, contained), "phrase", "left_anti")
+    langs = counts.where("lang is not null").select(F.col("phrase").alias("word"), "lang")
+    scored = scored.withColumn("word", F.expr("substring(phrase, 1, 8)")).join(langs, "word").drop("word")
+    # Only phrases that can be among the first, ties included, need their spelling.
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    scored = stored(scored.withColumn("place", F.rank().over(best)).where(F.col("place") <= top).drop("place"), "scored_phrases")
+    ranked = _spelt(scored, rows, bits).withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "text")))
+    ranked = ranked.where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
 
 
@@ -232,14 +245,12 @@ def _contained(found: DataFrame, percent: int) -> DataFrame:
 
 
 def _spelt(phrases: DataFrame, texts: DataFrame, bits: int) -> DataFrame:
-    """Phrases with their language and ``text``, from reading ``texts`` once more for the spelling of their words."""
+    """Phrases with their ``text``, from reading ``texts`` once more for the spelling of their words."""
     places = phrases.select("phrase", F.explode(F.expr("sequence(0, int(length(phrase) / 8) - 1)")).alias("i"))
     places = places.withColumn("key", F.expr("substring(phrase, 8 * i + 1, 8)"))
     wanted = np.zeros(1 << bits, dtype=bool)
     wanted[_reached(places.select(F.col("key").alias("phrase")).distinct(), bits)] = True
-    words = texts.mapInArrow(_spelling(wanted), "key binary, lang string, word string")
-    words = words.groupBy("key").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
-    spelt = places.join(words, "key").groupBy("phrase").agg(
-        F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("i", "word"))).alias("words")
-    )
-    return phrases.join(spelt.select("phrase", "lang", F.array_join("words.word", " ").alias("text")), "phrase")
+    words = texts.mapInArrow(_spelling(wanted), "key binary, word string")
+    words = words.groupBy("key").agg(F.min("word").alias("word"))
+    spelt = places.join(words, "key").groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("words"))
+    return phrases.join(spelt.select("phrase", F.array_join("words.word", " ").alias("text")), "phrase")

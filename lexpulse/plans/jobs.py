@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexpulse.operators import approx, checks, cleaning, profile, reconcile, serving, uncertainty, windows
 from lexpulse.operators import adoption, backtest, breakpoints, change_drivers, feed_volume, health_history, orphan_match
+from lexpulse.operators import comment_terms as terms
 from lexpulse.operators import rate_ranking, rating_delay, retention, review_sample, selection, silence, sittings
 from lexpulse.operators.latency_effect import feedback_latency_effect as latency_effect
 from lexpulse.plans import suite
@@ -542,3 +543,24 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexpulse.streaming.volume import stream_volume_alerts as run
 
     return run(spark, f"{data_dir}/answer_events.parquet", _run_store(spark, "stream_volume_alerts"))
+
+
+# --- comments, privacy and records that break the contract --------------------------
+def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set comments on bad answers apart from comments on good ones, without showing anyone's comment."""
+    m = model(spark, data_dir)
+    return terms.comment_terms(m.staged_events, m.staged_feedback)
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the source tables without the identity and comments of deleted accounts, and report what changed."""
+    from lexpulse.plans.erasure import erase_deleted_users as erase
+
+    return erase(spark, data_dir, _run_store(spark, "erase_deleted_users"))
+
+
+def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside records that break the data contract, with their reasons, and publish the marts of the rest."""
+    from lexpulse.plans.quarantine import quarantine_and_publish as publish
+
+    return publish(spark, data_dir, _run_store(spark, "quarantine_and_publish"))

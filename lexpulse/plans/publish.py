@@ -41,15 +41,18 @@ def build_marts(spark: SparkSession, data_dir: str, store_root: str, version: st
     the same computed rows. When an error check fails nothing is written and
     the previously published versions stay current.
     """
-    m = QualityModel.from_dir(spark, data_dir).materialized()
+    return publish_checked(QualityModel.from_dir(spark, data_dir).materialized(), store_root, version)
+
+
+def publish_checked(m: QualityModel, store_root: str, version: str | None = None) -> DataFrame:
+    """The same for a model whose staged and enriched tables are stored."""
     frozen = {name: stored(df, name) for name, df in marts_of(m).items()}
-    gated = _with_marts(m, frozen)
-    report = suite.check_report(gated)
+    report = suite.check_report(_with_marts(m, frozen))
     blocked = suite.blocking_failures(report).limit(1).count() > 0
     if not blocked:
-        TableStore(spark, store_root).write(frozen, version or new_version())
+        TableStore(m.spark, store_root).write(frozen, version or new_version())
     rows = [(name, df.count(), not blocked) for name, df in frozen.items()]
-    return spark.createDataFrame(rows, BUILD_SCHEMA)
+    return m.spark.createDataFrame(rows, BUILD_SCHEMA)
 
 
 def _with_marts(m: QualityModel, frozen: dict[str, DataFrame]) -> QualityModel:

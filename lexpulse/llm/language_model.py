@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexpulse.llm.batches import slices
 from lexpulse.llm.storage import stored
 from lexpulse.llm.words import mix, word_hashes
 
@@ -23,6 +24,15 @@ _END, _RARE = 0, 1
 _PRIOR = 20
 #: The classes foretell so many tokens after each word, besides those counted there.
 _BACKED = 20
+#: About so many tokens share a part, whose counts of word pairs one task holds at a time.
+_PART = 1 << 20
+#: Counts or tokens in a row on their way to the task of their part.
+_PIECE = 256
+#: Kinds of rows, in the order in which a part needs them.
+_COUNT, _FOUND, _TEXT = 0, 1, 2
+_COUNTED = np.dtype([("pair", np.int64), ("word", np.int64), ("n", np.int64)])
+_TOKEN = np.dtype([("pair", np.int64), ("word", np.int64), ("row", np.int64), ("foretold", np.float32)])
+_SUMS = ["id", "row", "n_tokens", "n_known", "base", "score"]
 
 
 @dataclass(frozen=True)
@@ -59,6 +69,18 @@ class _Ranks:
         return np.where(self.sorted[at] == hashes, self.order[at], -1)
 
 
+class _Totals:
+    """Sums of ``n`` by key."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray) -> None:
+        keys, at = np.unique(keys, return_inverse=True)
+        self.ranks, self.sums = _Ranks(keys), np.append(np.bincount(at, n, len(keys)), 0.0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The sum of each key; 0 for others."""
+        return self.sums[self.ranks.of(keys)]
+
+
 def _contexts(ranks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token its context and class, and each text's first token.
 
@@ -79,21 +101,57 @@ def _word_pairs(hashes: np.ndarray, ranks: np.ndarray, first: np.ndarray) -> tup
     return (mix(words[:-1]) ^ words[1:]).view(np.int64), rare[:-1] | rare[1:]
 
 
-def _rare_pairs(known: np.ndarray):
-    """Counts of word pairs with a rare word; ``word`` is the second one unless its count is in ``known``."""
+def _shares(part: np.ndarray, records: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """``records`` brought together by ``part``, as pieces of bounded size and the part of each piece."""
+    order = np.argsort(part, kind="stable")
+    part, records = part[order], records[order]
+    cuts = np.union1d(np.flatnonzero(np.diff(part, prepend=-1)), np.arange(0, len(part), _PIECE))
+    ends = np.append(cuts, len(part))
+    for low in range(0, len(cuts), 10_000):
+        own = ends[low : low + 10_001]
+        data = pa.py_buffer(records[own[0] : own[-1]].tobytes())
+        offsets = pa.py_buffer(((own - own[0]) * records.itemsize).astype(np.int32))
+        yield part[own[:-1]], pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, offsets, data])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = _Ranks(known)
-        for batch in batches:
-            hashes, first = word_hashes(batch.column("text"))
-            hashes = hashes.view(np.int64)
-            rank = ranks.of(hashes)
-            keys, chosen = _word_pairs(hashes, rank, first)
-            words, sent = np.insert(hashes, first[1:], _END)[chosen], np.insert(rank, first[1:], 0)[chosen] < 0
-            keys, at, n = np.unique(keys[chosen], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pa.array(keys), "word": pa.array(words[at], mask=~sent[at]), "n": pa.array(n)})
 
-    return count
+def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the tokens of each text add to its sums once the counts of word pairs are known.
+
+    Rows come by part, and in each part the counts before the tokens; only the counts of one part are held.
+    """
+    part, counts, pairs, words = None, [], None, None
+    for batch in batches:
+        kinds = batch.column("kind").to_numpy()
+        yield batch.filter(pa.array(kinds == _TEXT)).select(_SUMS)
+        batch = batch.filter(pa.array(kinds != _TEXT))
+        kinds, parts, cells = kinds[kinds != _TEXT], batch.column("part").to_numpy(), batch.column("cells")
+        bounds = np.flatnonzero(np.diff(2 * parts + kinds, prepend=-1, append=-1)) if len(parts) else []
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            if parts[low] != part:
+                part, counts, pairs = parts[low], [], None
+            data = b"".join(v.as_buffer() for v in cells[low:high])
+            if kinds[low] == _COUNT:
+                counts.append(np.frombuffer(data, _COUNTED))
+                continue
+            if pairs is None:
+                seen = np.concatenate(counts) if counts else np.zeros(0, _COUNTED)
+                pairs, words, counts = _Totals(seen["pair"], seen["n"]), _Totals(seen["word"], seen["n"]), []
+            tokens = np.frombuffer(data, _TOKEN)
+            # In odd parts the words themselves are not among those whose counts the model holds.
+            found = words.of(tokens["word"]) if part % 2 else np.zeros(len(tokens))
+            own = np.log10(found + 1)
+            gain = np.log10(1 + pairs.of(tokens["pair"]) / (_BACKED * tokens["foretold"].astype(np.float64) * (found + 1)))
+            rows, at = np.unique(tokens["row"], return_inverse=True)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": pa.nulls(len(rows), batch.schema.field("id").type),
+                    "row": pa.array(rows),
+                    "n_tokens": pa.array(np.zeros(len(rows), np.int64)),
+                    "n_known": pa.array(np.bincount(at, found > 0).astype(np.int64)),
+                    "base": pa.array(np.bincount(at, own)),
+                    "score": pa.array(np.bincount(at, own - np.log10(1 + found / _BACKED) + gain)),
+                }
+            )
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,15 +227,15 @@ def _held_out(column: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % 7 == 2, F.lit(True))
 
 
-def _scored(model: LanguageModel):
+def _scored(model: LanguageModel, parts: int):
+    """Sums of every text by what the model holds, and the counts and tokens whose word pairs are still to be met."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, row = _Ranks(model.words), TaskContext.get().partitionId() << 40
         logs = np.append(np.log10(model.counts + 1.0), 0.0)
         end = np.log10(model.texts + 1.0)
-        for batch in batches:
+        for batch in slices(batches):
             hashes, first = word_hashes(batch.column("text"))
-            if batch.num_rows == 0:
-                continue
             hashes = hashes.view(np.int64)
             rank = ranks.of(hashes)
             context, target, start = _contexts(rank, first)
@@ -185,8 +243,6 @@ def _scored(model: LanguageModel):
             known, own = rank >= 0, logs[rank]
             rare = (rank < 0) | (rank >= CLASSES)
             n_tokens = np.diff(first) + 1
-            other = hashes[~known]
-            offsets = np.concatenate([[0], np.cumsum(~known)])[first]
             by_class = model.log_probs[context, target].astype(np.float64)
             by_word = np.insert((own - np.log10(model.rare_mass)) * rare, first[1:], 0.0)
             pairs, chosen = _word_pairs(hashes, rank, first)
@@ -194,22 +250,38 @@ def _scored(model: LanguageModel):
             after_rare = np.concatenate([[False], np.insert(rare, first[1:], False)])[:-1]
             follow = np.where(after_rare, np.append(model.counts, 0)[before], model.rare_after[context // 2]) * chosen
             neural = np.add.reduceat(by_class - np.log10(1 + follow / _BACKED), start)
-            foretold = 10 ** (by_class * after_rare + by_word)[chosen]
-            pair_offsets = pa.array(np.concatenate([[0], np.cumsum(chosen)])[first + np.arange(len(first))], pa.int32())
-            pairs = pa.StructArray.from_arrays([pa.array(pairs[chosen]), pa.array(foretold)], ["pair", "foretold"])
+            numbers = np.arange(row, row + batch.num_rows)
+            row += batch.num_rows
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column("id"),
-                    "row": pa.array(np.arange(row, row + batch.num_rows)),
+                    "row": pa.array(numbers),
                     "n_tokens": pa.array(n_tokens),
                     "n_known": pa.array(sums(known) + (model.texts > 0)),
                     "base": pa.array(sums(own) + end - n_tokens * np.log10(model.tokens + model.types + 1)),
                     "score": pa.array(neural + sums(own * rare) - sums(rare) * np.log10(model.rare_mass)),
-                    "others": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(other)),
-                    "pairs": pa.ListArray.from_arrays(pair_offsets, pairs),
+                    "part": pa.array(numbers % parts),
+                    "kind": pa.array(np.full(len(numbers), _TEXT, np.int32)),
+                    "cells": pa.nulls(len(numbers), pa.binary()),
                 }
             )
-            row += batch.num_rows
+            tokens = np.zeros(int(chosen.sum()), _TOKEN)
+            tokens["pair"], tokens["word"] = pairs[chosen], np.insert(hashes, first[1:], _END)[chosen]
+            tokens["row"] = np.repeat(numbers, n_tokens)[chosen]
+            tokens["foretold"] = 10 ** (by_class * after_rare + by_word)[chosen]
+            # A word whose count the model lacks meets all its pairs in one part, so their sum is its count.
+            unknown = np.insert(~known, first[1:], False)[chosen]
+            part = np.where(unknown, tokens["word"], tokens["pair"]).view(np.uint64) % np.uint64(parts)
+            part = 2 * part.astype(np.int64) + unknown
+            learnt = np.repeat(batch.column("learnt").to_numpy(zero_copy_only=False), n_tokens)[chosen]
+            keys, at, n = np.unique(tokens["pair"][learnt], return_index=True, return_counts=True)
+            counted = np.zeros(len(keys), _COUNTED)
+            counted["pair"], counted["word"], counted["n"] = keys, tokens["word"][learnt][at], n
+            for kind, where, records in ((_COUNT, part[learnt][at], counted), (_FOUND, part, tokens)):
+                for shares, cells in _shares(where, records):
+                    blank = {c: pa.nulls(len(cells), t) for c, t in zip(_SUMS, [batch.schema.field("id").type, *[pa.int64()] * 3, *[pa.float64()] * 2])}
+                    kinds = pa.array(np.full(len(cells), kind, np.int32))
+                    yield pa.RecordBatch.from_pydict({**blank, "part": pa.array(shares), "kind": kinds, "cells": cells})
 
     return score
 
@@ -226,7 +298,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     word or the one before has no class of its own, this is mixed with how often the one
     followed the other, so every word has its context, and the probabilities after any
     context sum to 1. The model and the most frequent counts have a fixed size and are sent
-    to all tasks; the counts of other words and of word pairs grow with the texts and are joined.
+    to all tasks; the counts of other words and of word pairs grow with the texts. They are dealt to
+    parts, each of which meets the tokens that need its counts.
 
     Null and empty texts are a lone end. Rows without an id are held out. Repeated
     rows get equal scores, and each counts in training. Without training texts every
@@ -250,25 +323,17 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         words, known, fit_classes(seen.reshape(2 * width, width)), seen.reshape(width, 2, width)[:, 0, _RARE], texts, total["n"] + texts, total["types"] + (texts > 0)
     )
 
-    follow = training.select("text").mapInArrow(_rare_pairs(words), "pair long, word long, n long")
-    follow = stored(follow.groupBy("pair", "word").agg(F.sum("n").alias("n")), "word_pairs")
-    joined = follow.where("word is not null").join(counts.withColumnRenamed("n", "found"), "word")
-    follow = follow.where("word is null").select("pair", F.col("n").cast("double").alias("times")).unionByName(
-        joined.select("pair", F.expr("n / (found + 1)").alias("times"))
-    )
-
-    schema = "row long, n_tokens long, n_known long, base double, score double, others array<long>, pairs array<struct<pair: long, foretold: double>>"
-    scored = stored(rows.mapInArrow(_scored(model), f"id {rows.schema['id'].dataType.simpleString()}, {schema}"), "scores")
-    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-    others = others.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("sum"), F.sum(F.log10(1 + F.col("n") / _BACKED)).alias("less"))
-    pairs = scored.select("row", F.inline("pairs")).join(follow, "pair")
-    pairs = pairs.groupBy("row").agg(F.sum(F.log10(1 + F.col("times") / (_BACKED * F.col("foretold")))).alias("gain"))
-    return scored.drop("others", "pairs").join(others, "row", "left").join(pairs, "row", "left").select(
+    sums = f"id {rows.schema['id'].dataType.simpleString()}, row long, n_tokens long, n_known long, base double, score double"
+    parts = 1 + model.tokens // _PART
+    scored = rows.withColumn("learnt", ~_held_out("id")).mapInArrow(_scored(model, parts), f"{sums}, part long, kind int, cells binary")
+    scored = scored.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_mixed, sums)
+    texts_scored = scored.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in _SUMS[2:]])
+    return texts_scored.select(
         F.col("id").alias(id_col),
         _held_out("id").alias("held_out"),
         "n_tokens",
-        F.expr("n_known + coalesce(more, 0L)").alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.expr("base + coalesce(sum, 0D)").alias("base_score"),
-        F.expr("score + coalesce(sum - less, 0D) + coalesce(gain, 0D)").alias("score"),
+        F.col("base").alias("base_score"),
+        "score",
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,13 @@ _END, _RARE = 0, 1
 _PRIOR = 20
 #: The classes foretell so many tokens after each word, besides those counted there.
 _BACKED = 20
-#: About so many tokens share a part, whose counts of word pairs one task holds at a time.
+#: About so many tokens share a part, which one task holds at a time. A pair, one of whose words has no class,
+#: makes up less than one token in ``CLASSES``.
 _PART = 1 << 20
-#: Counts or tokens in a row on their way to the task of their part.
-_PIECE = 256
-#: Kinds of rows, in the order in which a part needs them.
-_COUNT, _FOUND, _TEXT = 0, 1, 2
-_COUNTED = np.dtype([("pair", np.int64), ("word", np.int64), ("n", np.int64)])
-_TOKEN = np.dtype([("pair", np.int64), ("word", np.int64), ("row", np.int64), ("foretold", np.float32)])
+#: Tokens in a row on their way to the task of their part.
+_PIECE = 1024
+#: Logarithms of foretold probabilities are rounded to one in so many.
+_STEPS = 2000
 _SUMS = ["id", "row", "n_tokens", "n_known", "base", "score"]
 
 
@@ -70,15 +70,15 @@ class _Ranks:
 
 
 class _Totals:
-    """Sums of ``n`` by key."""
+    """How often each key occurs."""
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray) -> None:
-        keys, at = np.unique(keys, return_inverse=True)
-        self.ranks, self.sums = _Ranks(keys), np.append(np.bincount(at, n, len(keys)), 0.0)
+    def __init__(self, keys: np.ndarray) -> None:
+        keys, n = np.unique(keys, return_counts=True)
+        self.ranks, self.n = _Ranks(keys), np.append(n, 0)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        """The sum of each key; 0 for others."""
-        return self.sums[self.ranks.of(keys)]
+        """The count of each key; 0 for others."""
+        return self.n[self.ranks.of(keys)]
 
 
 def _contexts(ranks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,57 +101,70 @@ def _word_pairs(hashes: np.ndarray, ranks: np.ndarray, first: np.ndarray) -> tup
     return (mix(words[:-1]) ^ words[1:]).view(np.int64), rare[:-1] | rare[1:]
 
 
-def _shares(part: np.ndarray, records: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """``records`` brought together by ``part``, as pieces of bounded size and the part of each piece."""
-    order = np.argsort(part, kind="stable")
-    part, records = part[order], records[order]
-    cuts = np.union1d(np.flatnonzero(np.diff(part, prepend=-1)), np.arange(0, len(part), _PIECE))
-    ends = np.append(cuts, len(part))
-    for low in range(0, len(cuts), 10_000):
-        own = ends[low : low + 10_001]
-        data = pa.py_buffer(records[own[0] : own[-1]].tobytes())
-        offsets = pa.py_buffer(((own - own[0]) * records.itemsize).astype(np.int32))
-        yield part[own[:-1]], pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, offsets, data])
+def _pieces(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``ends``."""
+    size = values.nbytes // max(len(values), 1)
+    offsets = pa.py_buffer(((ends - ends[0]) * size).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(values[ends[0] : ends[-1]].tobytes())])
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Six bytes of each hash: within a part, one pair in a hundred million is taken for another."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _long(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(np.int64).ravel()
+
+
+def _met(part: int, learnt: np.ndarray, pair: np.ndarray, word: np.ndarray, row: np.ndarray, foretold: np.ndarray) -> dict:
+    """What the tokens of one part add to the sums of their texts, by the counts of those learnt from."""
+    count = lambda keys: _Totals(keys[learnt]).of(keys)
+    # In odd parts the words themselves are not among those whose counts the model holds.
+    found = count(word) if part % 2 else np.zeros(len(pair))
+    own = np.log10(found + 1)
+    gain = np.log10(1 + count(pair) / (_BACKED * 10 ** (foretold / -_STEPS) * (found + 1)))
+    rows, at = np.unique(row, return_inverse=True)
+    return {
+        "row": rows,
+        "n_tokens": np.zeros(len(rows), np.int64),
+        "n_known": np.bincount(at, found > 0).astype(np.int64),
+        "base": np.bincount(at, own),
+        "score": np.bincount(at, own - np.log10(1 + found / _BACKED) + gain),
+    }
 
 
 def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the tokens of each text add to its sums once the counts of word pairs are known.
+    """The sums of every text, and what is added to them once the word pairs of a part are counted; rows come by part."""
+    part, held, blank = None, [], None
+
+    def ended() -> Iterator[pa.RecordBatch]:
+        if held:
+            sums = _met(part, *map(np.concatenate, zip(*held)))
+            yield pa.RecordBatch.from_pydict({"id": pa.nulls(len(sums["row"]), blank), **{k: pa.array(v) for k, v in sums.items()}})
 
-    Rows come by part, and in each part the counts before the tokens; only the counts of one part are held.
-    """
-    part, counts, pairs, words = None, [], None, None
     for batch in batches:
-        kinds = batch.column("kind").to_numpy()
-        yield batch.filter(pa.array(kinds == _TEXT)).select(_SUMS)
-        batch = batch.filter(pa.array(kinds != _TEXT))
-        kinds, parts, cells = kinds[kinds != _TEXT], batch.column("part").to_numpy(), batch.column("cells")
-        bounds = np.flatnonzero(np.diff(2 * parts + kinds, prepend=-1, append=-1)) if len(parts) else []
+        blank = batch.schema.field("id").type
+        texts = batch.column("pair").is_null()
+        yield batch.filter(texts).select(_SUMS)
+        batch = batch.filter(pc.invert(texts))
+        if batch.num_rows == 0:
+            continue
+        parts, starts, learnt = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "row", "learnt"))
+        bounds = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
         for low, high in zip(bounds[:-1], bounds[1:]):
             if parts[low] != part:
-                part, counts, pairs = parts[low], [], None
-            data = b"".join(v.as_buffer() for v in cells[low:high])
-            if kinds[low] == _COUNT:
-                counts.append(np.frombuffer(data, _COUNTED))
-                continue
-            if pairs is None:
-                seen = np.concatenate(counts) if counts else np.zeros(0, _COUNTED)
-                pairs, words, counts = _Totals(seen["pair"], seen["n"]), _Totals(seen["word"], seen["n"]), []
-            tokens = np.frombuffer(data, _TOKEN)
-            # In odd parts the words themselves are not among those whose counts the model holds.
-            found = words.of(tokens["word"]) if part % 2 else np.zeros(len(tokens))
-            own = np.log10(found + 1)
-            gain = np.log10(1 + pairs.of(tokens["pair"]) / (_BACKED * tokens["foretold"].astype(np.float64) * (found + 1)))
-            rows, at = np.unique(tokens["row"], return_inverse=True)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": pa.nulls(len(rows), batch.schema.field("id").type),
-                    "row": pa.array(rows),
-                    "n_tokens": pa.array(np.zeros(len(rows), np.int64)),
-                    "n_known": pa.array(np.bincount(at, found > 0).astype(np.int64)),
-                    "base": pa.array(np.bincount(at, own)),
-                    "score": pa.array(np.bincount(at, own - np.log10(1 + found / _BACKED) + gain)),
-                }
-            )
+                yield from ended()
+                part, held = parts[low], []
+            data = {c: b"".join(v.as_buffer() for v in batch.column(c)[low:high] if v.is_valid) for c in ("pair", "word", "at", "foretold")}
+            sizes = pc.binary_length(batch.column("at")[low:high]).to_numpy() // 4
+            row = np.repeat(starts[low:high], sizes) + np.frombuffer(data["at"], np.uint32)
+            own = np.repeat(learnt[low:high].astype(bool), sizes)
+            pair = _long(data["pair"])
+            held.append((own, pair, _long(data["word"]) if parts[low] % 2 else pair, row, np.frombuffer(data["foretold"], np.uint16)))
+    yield from ended()
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +241,7 @@ def _held_out(column: str) -> F.Column:
 
 
 def _scored(model: LanguageModel, parts: int):
-    """Sums of every text by what the model holds, and the counts and tokens whose word pairs are still to be met."""
+    """Sums of every text by what the model holds, and the tokens whose word pairs are still to be counted."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, row = _Ranks(model.words), TaskContext.get().partitionId() << 40
@@ -261,27 +274,41 @@ def _scored(model: LanguageModel, parts: int):
                     "base": pa.array(sums(own) + end - n_tokens * np.log10(model.tokens + model.types + 1)),
                     "score": pa.array(neural + sums(own * rare) - sums(rare) * np.log10(model.rare_mass)),
                     "part": pa.array(numbers % parts),
-                    "kind": pa.array(np.full(len(numbers), _TEXT, np.int32)),
-                    "cells": pa.nulls(len(numbers), pa.binary()),
+                    "learnt": batch.column("learnt"),
+                    **{c: pa.nulls(len(numbers), pa.binary()) for c in ("pair", "word", "at", "foretold")},
                 }
             )
-            tokens = np.zeros(int(chosen.sum()), _TOKEN)
-            tokens["pair"], tokens["word"] = pairs[chosen], np.insert(hashes, first[1:], _END)[chosen]
-            tokens["row"] = np.repeat(numbers, n_tokens)[chosen]
-            tokens["foretold"] = 10 ** (by_class * after_rare + by_word)[chosen]
+            pairs, word = pairs[chosen], np.insert(hashes, first[1:], _END)[chosen]
+            at = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), n_tokens)[chosen]
+            foretold = np.clip(-_STEPS * (by_class * after_rare + by_word)[chosen], 0, 65535).round().astype(np.uint16)
             # A word whose count the model lacks meets all its pairs in one part, so their sum is its count.
             unknown = np.insert(~known, first[1:], False)[chosen]
-            part = np.where(unknown, tokens["word"], tokens["pair"]).view(np.uint64) % np.uint64(parts)
+            part = np.where(unknown, word, pairs).view(np.uint64) % np.uint64(parts)
             part = 2 * part.astype(np.int64) + unknown
-            learnt = np.repeat(batch.column("learnt").to_numpy(zero_copy_only=False), n_tokens)[chosen]
-            keys, at, n = np.unique(tokens["pair"][learnt], return_index=True, return_counts=True)
-            counted = np.zeros(len(keys), _COUNTED)
-            counted["pair"], counted["word"], counted["n"] = keys, tokens["word"][learnt][at], n
-            for kind, where, records in ((_COUNT, part[learnt][at], counted), (_FOUND, part, tokens)):
-                for shares, cells in _shares(where, records):
-                    blank = {c: pa.nulls(len(cells), t) for c, t in zip(_SUMS, [batch.schema.field("id").type, *[pa.int64()] * 3, *[pa.float64()] * 2])}
-                    kinds = pa.array(np.full(len(cells), kind, np.int32))
-                    yield pa.RecordBatch.from_pydict({**blank, "part": pa.array(shares), "kind": kinds, "cells": cells})
+            learnt = batch.column("learnt").to_numpy(zero_copy_only=False)[at]
+            key = 2 * part + learnt
+            order = np.argsort(key, kind="stable")
+            key, pairs, word, at, foretold = (x[order] for x in (key, _short(pairs), _short(word), at, foretold))
+            cuts = np.union1d(np.flatnonzero(np.diff(key, prepend=-1)), np.arange(0, len(key), _PIECE))
+            cuts = np.append(cuts, len(key))
+            for low in range(0, len(cuts) - 1, 10_000):
+                ends = cuts[low : low + 10_001]
+                own, n = key[ends[:-1]], len(ends) - 1
+                words = _pieces(word, ends)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": pa.nulls(n, batch.schema.field("id").type),
+                        "row": pa.array(np.full(n, numbers[0])),
+                        **{c: pa.nulls(n, pa.int64()) for c in ("n_tokens", "n_known")},
+                        **{c: pa.nulls(n, pa.float64()) for c in ("base", "score")},
+                        "part": pa.array(own // 2),
+                        "learnt": pa.array(own % 2 == 1),
+                        "pair": _pieces(pairs, ends),
+                        "word": pc.if_else(pa.array(own // 2 % 2 == 1), words, pa.scalar(None, pa.binary())),
+                        "at": _pieces(at, ends),
+                        "foretold": _pieces(foretold, ends),
+                    }
+                )
 
     return score
 
@@ -298,8 +325,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     word or the one before has no class of its own, this is mixed with how often the one
     followed the other, so every word has its context, and the probabilities after any
     context sum to 1. The model and the most frequent counts have a fixed size and are sent
-    to all tasks; the counts of other words and of word pairs grow with the texts. They are dealt to
-    parts, each of which meets the tokens that need its counts.
+    to all tasks; the counts of other words and of word pairs grow with the texts. Tokens that
+    need them are dealt to parts, which hold all that share a pair, and are counted there.
 
     Null and empty texts are a lone end. Rows without an id are held out. Repeated
     rows get equal scores, and each counts in training. Without training texts every
@@ -324,9 +351,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
     sums = f"id {rows.schema['id'].dataType.simpleString()}, row long, n_tokens long, n_known long, base double, score double"
+    cells = "learnt boolean, pair binary, word binary, at binary, foretold binary"
     parts = 1 + model.tokens // _PART
-    scored = rows.withColumn("learnt", ~_held_out("id")).mapInArrow(_scored(model, parts), f"{sums}, part long, kind int, cells binary")
-    scored = scored.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_mixed, sums)
+    scored = rows.withColumn("learnt", ~_held_out("id")).mapInArrow(_scored(model, parts), f"{sums}, part long, {cells}")
+    scored = scored.repartition("part").sortWithinPartitions("part").mapInArrow(_mixed, sums)
     texts_scored = scored.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *[F.sum(c).alias(c) for c in _SUMS[2:]])
     return texts_scored.select(
         F.col("id").alias(id_col),

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexpulse.llm import language_model
 from lexpulse.llm.language_model import fit_classes, score_texts
 from lexpulse.llm.search import search_texts
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
@@ -66,6 +67,18 @@ def test_language_model_knows_what_follows_rare_words(spark):
     assert sum(r["score"] - r["base_score"] for r in out) > 0.8 * sum(r["n_tokens"] for r in out)
 
 
+def test_scores_do_not_depend_on_which_counts_are_sent(spark, monkeypatch):
+    rng = random.Random(10)
+    texts = [" ".join(f"z{int(rng.paretovariate(0.4)) % 5000}" for _ in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (7, texts[7])], "doc_id long, text string")
+    scores = lambda: sorted((r["doc_id"] or -1, r["n_known"], r["base_score"], r["score"]) for r in score_texts(docs).collect())
+    whole = scores()
+    monkeypatch.setattr(language_model, "KNOWN", language_model.CLASSES + 50)
+    monkeypatch.setattr(language_model, "_PART", 900)
+    for one, other in zip(whole, scores(), strict=True):
+        assert one == pytest.approx(other, rel=1e-4)
+
+
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(9).integers(0, 50, (40, 20))
     assert np.allclose((10.0 ** fit_classes(pairs, steps=20)).sum(axis=1), 1, atol=1e-4)

@@ -95,18 +95,35 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length in np.unique(lengths):
             part = batch.filter(pa.array(lengths == length))
             rows, found = filters(_matrix(part.column("unit")))
-            own = np.split(found, np.flatnonzero(np.diff(rows)) + 1)
-            at = pa.array(rows)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "size": pa.array(np.full(len(rows), length // 8), pa.int32()),
-                    "cap": pa.array(found, pa.int32()),
-                    "node": part.column("node").take(at),
-                    "copies": part.column("copies").take(at),
-                    "unit": part.column("unit").take(at),
-                    "caps": pa.array([own[i].astype(np.uint16).tobytes() for i in range(len(own))], pa.binary()).take(at),
-                }
-            )
+            ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=part.num_rows))])
+            found = found.astype(np.uint16).tobytes()
+            own = [found[2 * low : 2 * high] for low, high in zip(ends[:-1], ends[1:])]
+            size = pa.array(np.full(part.num_rows, length // 8), pa.int32())
+            yield pa.RecordBatch.from_pydict({"size": size, **{c: part.column(c) for c in ("node", "copies", "unit")}, "caps": pa.array(own, pa.binary())})
+
+
+def _exceeded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a batch and the filters they exceed, as two parallel arrays."""
+    caps = [np.frombuffer(v.as_buffer(), np.uint16) for v in batch.column("caps")]
+    return np.repeat(np.arange(len(caps)), [len(c) for c in caps]), np.concatenate(caps).astype(np.int32)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            rows, found = _exceeded(batch)
+            sizes = batch.column("size").to_numpy().astype(np.int64)[rows]
+            keys, n = np.unique(sizes * CODE * CODE + found, return_counts=True)
+            size, cap = (pa.array(x.astype(np.int32)) for x in np.divmod(keys, CODE * CODE))
+            yield pa.RecordBatch.from_pydict({"size": size, "cap": cap, "n": pa.array(n)})
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector under every filter that it exceeds."""
+    for batch in (batch.slice(low, _ROWS) for batch in batches for low in range(0, batch.num_rows, _ROWS)):
+        rows, found = _exceeded(batch)
+        columns = {c: batch.column(c).take(pa.array(rows)) for c in ("size", "node", "copies", "unit", "caps")}
+        yield pa.RecordBatch.from_pydict({"cap": pa.array(found), **columns})
 
 
 def _linked(least: float):
@@ -156,7 +173,7 @@ def near_duplicate_vectors(
     row's links to other rows, ``component_id`` is the smallest id reachable over links
     and ``kept`` says that it is the row's own.
 
-    Equal directions are one node. Each node is listed under every spherical-cap filter
+    Equal directions are one node. Each node is sent once to every spherical-cap filter
     that it exceeds, and nodes under one filter are compared in blocks of bounded
     size, in double precision. A link counts under the first filter that both share,
     so tasks return sums and joining links instead of pairs.
@@ -169,11 +186,12 @@ def near_duplicate_vectors(
     id_type = rows.schema["id"].dataType.simpleString()
     named = stored(rows.mapInArrow(_named, f"id {id_type}, node binary, unit binary"), "units")
     nodes = named.where("node is not null").groupBy("node").agg(F.first("unit").alias("unit"), F.count("*").alias("copies"))
-    listed = stored(
-        nodes.mapInArrow(_filtered, "size int, cap int, node binary, copies long, unit binary, caps binary"), "caps"
-    )
-    blocks = listed.groupBy("size", "cap").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"), F.count("*").alias("n"))
-    dealt = listed.join(blocks.where("n > 1"), ["size", "cap"])
+    nodes_caps = "size int, node binary, copies long, unit binary, caps binary"
+    exceeding = stored(nodes.mapInArrow(_filtered, nodes_caps), "caps")
+    blocks = exceeding.select("size", "caps").mapInArrow(_counted, "size int, cap int, n long").groupBy("size", "cap")
+    blocks = blocks.agg(F.sum("n").alias("n")).where("n > 1").select("size", "cap", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
+    # Stored, so that its size is known before the join: vectors are not shuffled to meet a small table.
+    dealt = exceeding.mapInArrow(_listed, f"cap int, {nodes_caps}").join(stored(blocks, "blocks"), ["size", "cap"])
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))

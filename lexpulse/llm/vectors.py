@@ -10,109 +10,112 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from lexpulse.llm.components import components, spanning
 from lexpulse.llm.storage import stored
 
-#: A filter's direction joins one of ``CODE`` random directions for each of two halves.
+#: A filter's direction joins one of up to ``CODE`` random directions for each of two halves;
+#: short vectors have four directions a component, or close ones would share no filter.
 CODE = 256
-#: The share of random directions that exceed a filter. A vector exceeds about 130
-#: filters. Fewer lose more links: of 20,000 pairs with a cosine of 0.90 to 0.92, 15
-#: share no filter; with thirty filters a vector, 1,653 share none.
-CAP = 0.002
+#: How many filters a vector exceeds: each vector's threshold is its own, so none has few
+#: filters. Of 20,000 pairs with a cosine of 0.90 to 0.905, 2 share no filter.
+CAPS = 48
 #: Vectors whose filters are listed at once, which bounds a task's memory.
-_ROWS = 256
+_ROWS = 1024
 #: At most about so many vectors of a filter make a block.
 _BLOCK = 1000
+#: Filters of a block's vectors that are compared at once.
+_COLUMNS = 4096
+_KEYS = ("size", "cap", "low", "high")
 
 
 @cache
-def _code(width: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The least product with a filter, a random rotation and the directions for the two halves of a vector."""
+def _code(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random rotation and the directions for the two halves of a vector."""
     rng = np.random.default_rng(31)
-    one, others = rng.standard_normal(200_000), rng.chisquare(max(width - 1, 1), 200_000)
-    least = float(np.quantile(one * np.sqrt(width / (one**2 + others)), 1 - CAP))
     rotation = np.linalg.qr(rng.standard_normal((width, width)))[0]
     halves = []
     for size in (width // 2, width - width // 2):
-        words = rng.standard_normal((CODE, max(size, 1)))[:, :size]
+        words = rng.standard_normal((min(CODE, max(4 * width, 8)), max(size, 1)))[:, :size]
         norms = np.linalg.norm(words, axis=1, keepdims=True)
         halves.append(words / np.where(norms == 0, 1, norms) * np.sqrt(size))
-    return least, rotation, *halves
+    return rotation, *halves
 
 
-def filters(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``unit`` and the filters they exceed, as two parallel arrays.
+def filters(unit: np.ndarray) -> np.ndarray:
+    """The ``CAPS`` filters that each row of ``unit`` exceeds, in rising order.
 
-    A product with a filter is the sum of two products with half directions. With
-    those of one half in falling order, the list of exceeded filters ends at the
-    first one that is too small, so only filters in the list are visited. Every
-    vector also gets its largest filter.
+    A product with a filter is the sum of two products with half directions. With the
+    half products in falling order, a sum at places r and s is beaten by all sums
+    at earlier places, so only places with (r + 1)(s + 1) <= ``CAPS`` are visited.
     """
-    least, rotation, left, right = _code(unit.shape[1])
+    rotation, left, right = _code(unit.shape[1])
     turned = unit @ rotation
     half = unit.shape[1] // 2
-    a, b = turned[:, :half] @ left.T, turned[:, half:] @ right.T
-    order = np.argsort(-b, axis=1)
-    falling = -np.take_along_axis(b, order, axis=1)
-    rows, found = [], []
-    for i in range(len(unit)):
-        ends = np.searchsorted(falling[i], a[i] - least, side="right")
-        ends[np.argmax(a[i])] = max(ends[np.argmax(a[i])], 1)
-        first = np.repeat(np.arange(CODE), ends)
-        inner = np.arange(len(first)) - np.repeat(np.cumsum(ends) - ends, ends)
-        found.append(np.sort(first * CODE + order[i][inner]).astype(np.int32))
-        rows.append(np.full(len(first), i))
-    return np.concatenate(rows), np.concatenate(found)
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array([np.frombuffer(v.as_buffer(), np.float64) for v in column])
-
-
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors of length 1 as bytes, and a digest that equal ones share; null for those that link with nothing."""
-    for batch in batches:
-        nodes, units = [], []
-        for vector in batch.column("vector").to_pylist():
-            unit = None
-            if vector and None not in vector:
-                v = np.array(vector, dtype=np.float64)
-                largest = np.abs(v).max()
-                if np.isfinite(largest) and largest > 0:
-                    v = v / largest
-                    unit = (v / np.linalg.norm(v)).tobytes()
-            units.append(unit)
-            nodes.append(unit and hashlib.blake2b(unit, digest_size=16).digest())
-        yield pa.RecordBatch.from_pydict(
-            {"id": batch.column("id"), "node": pa.array(nodes, pa.binary()), "unit": pa.array(units, pa.binary())}
-        )
-
-
-def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (batch.slice(low, _ROWS) for batch in batches for low in range(0, batch.num_rows, _ROWS)):
-        lengths = np.array([len(v.as_buffer()) for v in batch.column("unit")])
-        for length in np.unique(lengths):
-            part = batch.filter(pa.array(lengths == length))
-            rows, found = filters(_matrix(part.column("unit")))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=part.num_rows))])
-            found = found.astype(np.uint16).tobytes()
-            own = [found[2 * low : 2 * high] for low, high in zip(ends[:-1], ends[1:])]
-            size = pa.array(np.full(part.num_rows, length // 8), pa.int32())
-            yield pa.RecordBatch.from_pydict({"size": size, **{c: part.column(c) for c in ("node", "copies", "unit")}, "caps": pa.array(own, pa.binary())})
+    places = np.arange(1, min(CAPS, len(left)) + 1)
+    r, s = np.nonzero(np.outer(places, places) <= CAPS)
+    products, orders = [], []
+    for part, words in ((turned[:, :half], left), (turned[:, half:], right)):
+        product = part @ words.T
+        orders.append(np.argsort(-product, axis=1, kind="stable")[:, :CAPS])
+        products.append(np.take_along_axis(product, orders[-1], axis=1))
+    largest = np.argsort(-(products[0][:, r] + products[1][:, s]), axis=1, kind="stable")[:, :CAPS]
+    first, second = np.take_along_axis(orders[0], r[largest], axis=1), np.take_along_axis(orders[1], s[largest], axis=1)
+    return np.sort(first * CODE + second, axis=1).astype(np.uint16)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; those without a direction become not finite."""
+    with np.errstate(all="ignore"):
+        scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+        return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _named(kind: type):
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors as bytes, and a digest that equal directions share; null for those that link with nothing."""
+        for batch in batches:
+            nodes, raws = [], []
+            for vector in batch.column("vector").to_pylist():
+                raw = node = None
+                if vector and None not in vector:
+                    v = np.array([vector], dtype=kind)
+                    unit = _units(v)
+                    if np.isfinite(v).all() and np.isfinite(unit).all():
+                        raw, node = v.tobytes(), hashlib.blake2b(unit.tobytes(), digest_size=16).digest()
+                raws.append(raw)
+                nodes.append(node)
+            yield pa.RecordBatch.from_pydict(
+                {"id": batch.column("id"), "node": pa.array(nodes, pa.binary()), "raw": pa.array(raws, pa.binary())}
+            )
 
+    return name
 
-def _exceeded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a batch and the filters they exceed, as two parallel arrays."""
-    caps = [np.frombuffer(v.as_buffer(), np.uint16) for v in batch.column("caps")]
-    return np.repeat(np.arange(len(caps)), [len(c) for c in caps]), np.concatenate(caps).astype(np.int32)
+
+def _filtered(kind: type):
+    def exceed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.slice(low, _ROWS) for batch in batches for low in range(0, batch.num_rows, _ROWS)):
+            lengths = np.array([len(v.as_buffer()) for v in batch.column("raw")])
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                own = [caps.tobytes() for caps in filters(_units(_matrix(part.column("raw"), kind)))]
+                kept = {c: part.column(c) for c in ("node", "copies", "raw")}
+                size = pa.array(np.full(part.num_rows, length), pa.int32())
+                yield pa.RecordBatch.from_pydict({"size": size, **kept, "caps": pa.array(own, pa.binary())})
+
+    return exceed
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows, found = _exceeded(batch)
-            sizes = batch.column("size").to_numpy().astype(np.int64)[rows]
+            sizes = np.repeat(batch.column("size").to_numpy().astype(np.int64), CAPS)
+            found = _matrix(batch.column("caps"), np.uint16).ravel()
             keys, n = np.unique(sizes * CODE * CODE + found, return_counts=True)
             size, cap = (pa.array(x.astype(np.int32)) for x in np.divmod(keys, CODE * CODE))
             yield pa.RecordBatch.from_pydict({"size": size, "cap": cap, "n": pa.array(n)})
@@ -121,45 +124,93 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector under every filter that it exceeds."""
     for batch in (batch.slice(low, _ROWS) for batch in batches for low in range(0, batch.num_rows, _ROWS)):
-        rows, found = _exceeded(batch)
-        columns = {c: batch.column(c).take(pa.array(rows)) for c in ("size", "node", "copies", "unit", "caps")}
+        found = _matrix(batch.column("caps"), np.uint16).ravel().astype(np.int32)
+        rows = pa.array(np.repeat(np.arange(batch.num_rows), CAPS))
+        columns = {c: batch.column(c).take(rows) for c in ("size", "node", "copies", "raw", "caps")}
         yield pa.RecordBatch.from_pydict({"cap": pa.array(found), **columns})
 
 
-def _linked(least: float):
-    def compare(block: pa.Table) -> pa.Table:
-        """Links found in this filter that no earlier common filter finds: sums per vector, and one link to join each."""
-        block = block.sort_by("node")
-        low, high, cap = (block.column(c)[0].as_py() for c in ("low", "high", "cap"))
-        own = np.array(block.column("own").to_pylist())
-        x = _matrix(block.column("unit").combine_chunks())
-        copies = np.array(block.column("copies").to_pylist(), dtype=np.int64)
-        close = np.triu(x @ x.T >= least, 1)
-        if low != high:
-            close &= own[:, None] != own
-        i, j = np.nonzero(close)
-        caps = [np.frombuffer(v.as_buffer(), np.uint16) for v in block.column("caps")]
-        width = CODE * CODE
-        member = np.zeros((len(x), (width + 7) // 8), dtype=np.uint8)
-        for row, mine in enumerate(caps):
-            earlier = mine[mine < cap]
-            np.bitwise_or.at(member[row], earlier >> 3, (1 << (earlier & 7)).astype(np.uint8))
-        used = np.flatnonzero(member.any(axis=0))
-        member = member[:, used]
-        first = np.ones(len(i), dtype=bool)
-        for a in range(0, len(i), 4096):
-            first[a : a + 4096] = ~(member[i[a : a + 4096]] & member[j[a : a + 4096]]).any(axis=1)
-        links = np.bincount(i[first], copies[j[first]], len(x)) + np.bincount(j[first], copies[i[first]], len(x))
-        spare = spanning(i, j, len(x))
-        nodes = block.column("node").combine_chunks()
-        counted = np.flatnonzero(links)
-        return pa.table(
-            {
-                "a": pa.concat_arrays([nodes.take(pa.array(counted)), nodes.take(pa.array(spare[0]))]),
-                "b": pa.concat_arrays([pa.nulls(len(counted), pa.binary()), nodes.take(pa.array(spare[1]))]),
-                "links": pa.array(np.concatenate([links[counted], np.zeros(len(spare[0]))]).astype(np.int64)),
-            }
-        )
+def _new_pairs(close: np.ndarray, caps: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``close`` that share no filter before ``cap``."""
+    i, j = np.nonzero(close)
+    rows = np.unique(np.concatenate([i, j]))
+    common = np.zeros((len(rows), len(rows)), dtype=np.float32)
+    earlier, column, held = np.unique(caps[rows], return_inverse=True, return_counts=True)
+    known = np.flatnonzero((earlier < cap) & (held > 1))
+    place = np.full(len(earlier), -1)
+    place[known] = np.arange(len(known))
+    row, place = np.repeat(np.arange(len(rows)), CAPS), place[column.ravel()]
+    for low in range(0, len(known), _COLUMNS):
+        some = (place >= low) & (place < low + _COLUMNS)
+        shared = np.zeros((len(rows), min(_COLUMNS, len(known) - low)), dtype=np.float32)
+        shared[row[some], place[some] - low] = 1
+        common += shared @ shared.T
+    new = common[np.searchsorted(rows, i), np.searchsorted(rows, j)] == 0
+    return i[new], j[new]
+
+
+def _links(table: pa.Table, least: float, kind: type) -> Iterator[pa.RecordBatch]:
+    """Links within the blocks of ``table``, whose rows are sorted by block."""
+    keys = np.stack([table.column(c).to_numpy() for c in _KEYS], axis=1)
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+    own, copies, nodes = table.column("own").to_numpy(), table.column("copies").to_numpy(), table.column("node").combine_chunks()
+    for size in np.unique(keys[:, 0]):
+        first, last = np.searchsorted(keys[:, 0], [size, size + 1])
+        part = table.slice(first, last - first)
+        units, caps = _units(_matrix(part.column("raw"), kind)), _matrix(part.column("caps"), np.uint16)
+        counted, links, joined = [], [], ([], [])
+        mine = starts[(starts >= first) & (starts < last)]
+        for a, b in zip(mine, np.append(mine[1:], last)):
+            x = units[a - first : b - first]
+            close = x @ x.T >= least
+            np.fill_diagonal(close, False)
+            if not close.any():
+                continue
+            _, cap, low, high = keys[a]
+            close = np.triu(close)
+            if low != high:
+                close &= own[a:b, None] != own[a:b]
+            i, j = _new_pairs(close, caps[a - first : b - first], cap)
+            n = np.bincount(i, copies[a + j], b - a) + np.bincount(j, copies[a + i], b - a)
+            counted.append(a + np.flatnonzero(n))
+            links.append(n[n > 0])
+            for ends, end in zip(joined, spanning(i, j, b - a)):
+                ends.append(a + end)
+        if counted:
+            one, other, counted = (np.concatenate(x) for x in (*joined, counted))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "a": pa.concat_arrays([nodes.take(pa.array(counted)), nodes.take(pa.array(one))]),
+                    "b": pa.concat_arrays([pa.nulls(len(counted), pa.binary()), nodes.take(pa.array(other))]),
+                    "links": pa.array(np.concatenate([*links, np.zeros(len(one))]).astype(np.int64)),
+                }
+            )
+
+
+def _linked(least: float, kind: type):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links found in a filter that no earlier common filter finds: sums per vector, and links that join the same ones.
+
+        Rows come sorted by block. The last block of a batch may go on in the next one and waits for it.
+        """
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = np.zeros(batch.num_rows, dtype=bool)
+            for c in _KEYS:
+                values = batch.column(c).to_numpy()
+                new[1:] |= values[1:] != values[:-1]
+                new[0] |= bool(waiting) and values[0] != waiting[-1].column(c)[-1].as_py()
+            if new.any():
+                last = int(np.flatnonzero(new)[-1])
+                done = [*waiting, batch.slice(0, last)]
+                yield from _links(pa.Table.from_batches(done), least, kind)
+                waiting = [batch.slice(last)]
+            else:
+                waiting.append(batch)
+        if waiting:
+            yield from _links(pa.Table.from_batches(waiting), least, kind)
 
     return compare
 
@@ -174,7 +225,7 @@ def near_duplicate_vectors(
     and ``kept`` says that it is the row's own.
 
     Equal directions are one node. Each node is sent once to every spherical-cap filter
-    that it exceeds, and nodes under one filter are compared in blocks of bounded
+    that it exceeds (``CAPS`` of them), and nodes under one filter are compared in blocks of bounded
     size, in double precision. A link counts under the first filter that both share,
     so tasks return sums and joining links instead of pairs.
 
@@ -184,19 +235,20 @@ def near_duplicate_vectors(
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     id_type = rows.schema["id"].dataType.simpleString()
-    named = stored(rows.mapInArrow(_named, f"id {id_type}, node binary, unit binary"), "units")
-    nodes = named.where("node is not null").groupBy("node").agg(F.first("unit").alias("unit"), F.count("*").alias("copies"))
-    nodes_caps = "size int, node binary, copies long, unit binary, caps binary"
-    exceeding = stored(nodes.mapInArrow(_filtered, nodes_caps), "caps")
+    kind = np.float32 if rows.schema["vector"].dataType.elementType == FloatType() else np.float64
+    named = stored(rows.mapInArrow(_named(kind), f"id {id_type}, node binary, raw binary"), "vectors")
+    nodes = named.where("node is not null").groupBy("node").agg(F.first("raw").alias("raw"), F.count("*").alias("copies"))
+    node_caps = "size int, node binary, copies long, raw binary, caps binary"
+    exceeding = stored(nodes.mapInArrow(_filtered(kind), node_caps), "caps")
     blocks = exceeding.select("size", "caps").mapInArrow(_counted, "size int, cap int, n long").groupBy("size", "cap")
     blocks = blocks.agg(F.sum("n").alias("n")).where("n > 1").select("size", "cap", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
     # Stored, so that its size is known before the join: vectors are not shuffled to meet a small table.
-    dealt = exceeding.mapInArrow(_listed, f"cap int, {nodes_caps}").join(stored(blocks, "blocks"), ["size", "cap"])
+    dealt = exceeding.mapInArrow(_listed, f"cap int, {node_caps}").join(stored(blocks, "blocks"), ["size", "cap"])
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    found = dealt.groupBy("size", "cap", "low", "high").applyInArrow(_linked(least), "a binary, b binary, links long")
-    found = stored(found, "links")
+    dealt = dealt.drop("blocks", "other").repartition(*_KEYS).sortWithinPartitions(*_KEYS)
+    found = stored(dealt.mapInArrow(_linked(least, kind), "a binary, b binary, links long"), "links")
 
     roots = components(found.where("b is not null").select("a", "b"))
     links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -101,6 +101,23 @@ def test_barely_close_vectors_share_a_filter():
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.linalg.norm(b, axis=1, keepdims=True)
-    cosine = rng.uniform(0.9, 0.92, (2000, 1))
-    own = [set(zip(*(x.tolist() for x in filters(v)))) for v in (a, cosine * a + np.sqrt(1 - cosine**2) * b)]
-    assert len({row for row, _ in own[0] & own[1]}) >= 1990
+    cosine = rng.uniform(0.9, 0.905, (2000, 1))
+    own = [filters(v) for v in (a, cosine * a + np.sqrt(1 - cosine**2) * b)]
+    assert sum(len(np.intersect1d(x, y)) > 0 for x, y in zip(*own)) >= 1998
+
+
+def test_links_in_large_filters_and_over_batches(spark, monkeypatch):
+    monkeypatch.setattr("lexpulse.llm.vectors._BLOCK", 40)
+    rng = np.random.default_rng(8)
+    rows = np.concatenate([c + rng.standard_normal((150, 8)) * 0.25 for c in rng.standard_normal((3, 8))]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    close = np.triu(unit @ unit.T >= 0.9, 1)
+    roots, degree = _roots(len(rows), [(int(a), int(b)) for a, b in np.argwhere(close)]), (close | close.T).sum(axis=1)
+    vectors = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = sorted(map(tuple, near_duplicate_vectors(vectors).collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == [(i, int(degree[i]), roots[i], roots[i] == i) for i in range(len(rows))]

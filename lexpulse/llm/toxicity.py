@@ -15,10 +15,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lexpulse.llm.batches import slices
 from lexpulse.llm.words import hash_spans, text_bytes, word_bounds
 
-#: Training uses about so many labelled rows at most, chosen by a hash of their ids.
+#: Training uses about so many confirmed toxic texts at most, and so many unlabelled ones, chosen by a hash of their ids.
 MOST_ROWS = 8_000
+#: The model weighs so many words at most: those that tell toxic texts best. With more it learns unlabelled texts by heart.
+MOST_WORDS = 150
 #: Words are dealt to so many features.
 FEATURES = 1 << 22
+#: Weight of the squared weights in training.
+PENALTY = 1e-5
 _BETWEEN = np.ones(256, dtype=bool)
 _BETWEEN[128:] = _BETWEEN[65:91] = _BETWEEN[97:123] = False
 
@@ -51,40 +55,49 @@ class ToxicityModel:
             return 1 / (1 + np.exp(-margins))
 
 
-def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 1000) -> ToxicityModel:
+def _presence(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``words`` each text holds, and a last column of ones."""
+    x = np.zeros((len(sets), len(words) + 1), dtype=np.float32)
+    x[:, -1] = 1
+    for row, own in enumerate(sets):
+        x[row, np.flatnonzero(np.isin(words, own, assume_unique=True))] = 1
+    return x
+
+
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 1000) -> ToxicityModel:
     """Fit by non-negative positive-unlabelled learning.
 
-    ``toxic`` marks the confirmed toxic texts; all texts together serve as the
-    unlabelled ones, and the share of toxic ones as the class prior. The risk is
+    ``toxic`` are the features of confirmed toxic texts, ``unlabelled`` those of texts of
+    either kind, of which the share ``prior`` is toxic. The risk is
     prior * R(toxic as toxic) + max(0, R(unlabelled as clean) - prior * R(toxic as clean)).
-    Features are the words whose share among toxic texts differs clearly from that
-    among all. Without toxic texts every score is 0.
+    While the second part is below 0, the model has learnt single unlabelled texts by
+    heart, and steps lead back. Features are the words whose share among toxic
+    texts differs clearly from that among unlabelled ones. Without toxic texts every
+    score is 0.
     """
-    if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), -np.inf)
-    prior = float(toxic.mean())
-    count = lambda chosen: np.bincount(np.concatenate(chosen or [np.zeros(0, np.int32)]), minlength=FEATURES)
-    n, n_toxic = len(sets), int(toxic.sum())
-    among_all, among_toxic = count(sets), count([s for s, t in zip(sets, toxic) if t])
+    if not toxic or not unlabelled:
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), -np.inf if not toxic else 0.0)
+    n, n_toxic, prior = len(unlabelled), len(toxic), min(max(prior, 1e-6), 1 - 1e-6)
+    among_all, among_toxic = (np.bincount(np.concatenate(sets), minlength=FEATURES) for sets in (unlabelled, toxic))
     share = among_all / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n) / n_toxic)
-    words = np.flatnonzero((np.abs(among_toxic / n_toxic - share) > 6 * spread) & (among_all >= min(5, n))).astype(np.int32)
-    x = np.zeros((n, len(words) + 1), dtype=np.float64)
-    x[:, -1] = 1
-    for row, own in enumerate(sets):
-        x[row, np.flatnonzero(np.isin(words, own, assume_unique=True))] = 1
-    positive = x[toxic]
+    clear = np.abs(among_toxic / n_toxic - share) / spread
+    clear[(clear <= 6) | (among_all + among_toxic < min(5, n))] = 0
+    best = np.argsort(-clear, kind="stable")[:MOST_WORDS]
+    words = np.sort(best[clear[best] > 0]).astype(np.int32)
+    x, positive = _presence(unlabelled, words), _presence(toxic, words)
     w, mean, square = (np.zeros(x.shape[1]) for _ in range(3))
-    w[-1] = np.log(prior / (1 - prior)) if prior < 1 else 0.0
+    w[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
-        p_all, p_toxic = (1 / (1 + np.exp(-np.clip(z @ w, -50, 50))) for z in (x, positive))
-        as_clean = np.logaddexp(0, x @ w).mean() - prior * np.logaddexp(0, positive @ w).mean()
-        gradient = x.T @ p_all / n - prior * (positive.T @ p_toxic) / n_toxic
+        margins, own = (np.clip(z @ w.astype(np.float32), -50, 50).astype(np.float64) for z in (x, positive))
+        p_all, p_toxic = 1 / (1 + np.exp(-margins)), 1 / (1 + np.exp(-own))
+        as_clean = np.logaddexp(0, margins).mean() - prior * np.logaddexp(0, own).mean()
+        gradient = p_all.astype(np.float32) @ x / n - prior * (p_toxic.astype(np.float32) @ positive) / n_toxic
         if as_clean >= 0:
-            gradient += prior * (positive.T @ (p_toxic - 1)) / n_toxic
+            gradient = gradient + prior * ((p_toxic - 1).astype(np.float32) @ positive) / n_toxic
         else:
             gradient = -gradient
-        gradient[:-1] += 1e-5 * w[:-1]
+        gradient[:-1] += PENALTY * w[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         w -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel(words, w[:-1].astype(np.float32), float(w[-1]))
@@ -93,7 +106,7 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 1000) -> Toxicit
 def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = [s.tobytes() for s in _features(batch.column("text"))]
-        yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "words": pa.array(sets, pa.binary())})
+        yield pa.RecordBatch.from_pydict({"words": pa.array(sets, pa.binary())})
 
 
 def held_out(id_col: str) -> F.Column:
@@ -102,21 +115,26 @@ def held_out(id_col: str) -> F.Column:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Learn from the labelled rows that are not held out, about ``MOST_ROWS`` of them at most.
+    """Learn from confirmed toxic texts and from unlabelled ones, none of them held out.
 
-    ``labels`` has ``id_col`` and ``toxic``; a null label counts as unlabelled, and an id
-    with several labels as toxic if any says so.
+    ``labels`` has ``id_col`` and ``toxic``; an id with several labels is toxic if any says
+    so, and null labels count for nothing. Labels serve to name the toxic texts and
+    to estimate their share among all, so labelled texts must be no likelier to be
+    toxic than others. The unlabelled texts are drawn from all of
+    ``docs``, whatever their labels. Of either kind about ``MOST_ROWS`` are used at most.
     """
-    known = labels.where(~held_out(id_col)).groupBy(F.col(id_col).alias("id")).agg(
-        F.coalesce(F.max((F.col("toxic") == 1).cast("int")), F.lit(0)).alias("toxic")
-    )
-    n = known.count()
-    if n > MOST_ROWS:
-        known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * MOST_ROWS / n))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(known, "id").select("toxic", "text").mapInArrow(_collected, "toxic int, words binary").toArrow()
-    sets = [np.frombuffer(s.as_buffer(), np.int32) for s in rows.column("words")]
-    return fit(sets, np.array(rows.column("toxic").to_pylist(), dtype=bool))
+    known = labels.where(~held_out(id_col) & F.col("toxic").isNotNull()).groupBy(F.col(id_col).alias("id"))
+    known = known.agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    counts = known.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    texts = docs.where(~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def features(rows: DataFrame, n: int, seed: int) -> list[np.ndarray]:
+        drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < int(1_000_000 * min(1, MOST_ROWS / max(n, 1)))
+        found = rows.where(drawn).select("text").mapInArrow(_collected, "words binary").toArrow()
+        return [np.frombuffer(s.as_buffer(), np.int32) for s in found.column("words")]
+
+    toxic = features(texts.join(known.where("toxic = 1"), "id", "left_semi"), counts["toxic"], 1)
+    return fit(toxic, features(texts, texts.count(), 2), counts["toxic"] / max(counts["n"], 1))
 
 
 def score_toxicity(

@@ -35,6 +35,10 @@ def test_toxicity_finds_held_out_texts(spark):
     held = [r for r in got if r["held_out"]]
     assert {r["doc_id"] for r in held} == {i for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0}
     assert all(r["predicted"] == int(r["doc_id"] % 6 == 0) for r in held)
+    # Most texts have no label or a null one; they still show what texts of either kind look like.
+    few = table.selectExpr("doc_id", "if(doc_id % 5 = 3, null, toxic) AS toxic").where("doc_id % 5 > 1")
+    sparse = score_toxicity(table, train_toxicity(table.drop("toxic"), few)).where("held_out").collect()
+    assert sum(r["predicted"] == int(r["doc_id"] % 6 == 0) for r in sparse) >= 0.95 * len(sparse)
     odd = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
     assert [r["predicted"] for r in score_toxicity(odd, model).collect()] == [0, 0]
     none = train_toxicity(odd, table.drop("text").limit(0))

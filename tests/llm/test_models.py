@@ -8,9 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lexpulse.llm import language_model
+from lexpulse.llm import language_model, search
 from lexpulse.llm.language_model import fit_classes, score_texts
 from lexpulse.llm.search import search_texts
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
@@ -106,3 +107,19 @@ def test_search_equals_scoring_every_text(spark):
         own = sorted((r for r in got if r["query_id"] == query), key=lambda r: r["place"])
         assert [r["score"] for r in own] == pytest.approx([-s for s, _ in sorted(scores)[:5]])
     assert search_texts(docs.limit(0), docs["doc_id"] % 50 == 0).count() == 0
+
+
+def test_search_hands_shards_to_python_one_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(
+                {"query": pa.array([0]), "match": pa.array([0]), "score": pa.array([float(batch.num_rows)])}
+            )
+
+    monkeypatch.setattr(search, "SHARD", 20)
+    monkeypatch.setattr(search, "QUERIES", 5)
+    monkeypatch.setattr(search, "_searched", lambda k: sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.createDataFrame(list(enumerate(_texts(300))), "doc_id long, text string")
+    assert {r["score"] for r in search_texts(docs, docs["doc_id"] % 10 == 0, k=50).collect()} == {1.0}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

@@ -73,7 +73,12 @@ def publish_marts(spark: SparkSession, data_dir: str, store_root: str, version:
     m = QualityModel.from_dir(spark, data_dir).materialized()
     store = TableStore(spark, store_root)
     version = version or new_version()
-    store.write({"enrich_events": m.enriched, **marts_of(m)}, version, {"enrich_events": ["week_start"]})
+    # The marts read the written events, so these are stored once.
+    m.enriched = store.put("enrich_events", m.enriched_from_counted(), version, ["week_start"])
+    tables = {"enrich_events": m.enriched, **marts_of(m)}
+    for name in MART_NAMES:
+        store.put(name, tables[name], version)
+    store.commit({name: df.schema for name, df in tables.items()}, version)
     return read_back_counts(store, STORED_TABLES)
 
 

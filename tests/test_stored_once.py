@@ -39,3 +39,8 @@ def test_context_by_pair_equals_a_lookup_per_event(spark):
 def test_check_report_counts_feedback_while_events_are_deduplicated(spark, small_dir, intermediate):
     jobs.check_report(spark, small_dir)
     assert "valid_feedback_count" in columns(spark, dict(intermediate())["events"])
+
+
+def test_published_events_are_stored_once(spark, small_dir, intermediate):
+    jobs.publish_marts(spark, small_dir)
+    assert "enriched" not in dict(intermediate())

@@ -44,3 +44,8 @@ def test_check_report_counts_feedback_while_events_are_deduplicated(spark, small
 def test_published_events_are_stored_once(spark, small_dir, intermediate):
     jobs.publish_marts(spark, small_dir)
     assert "enriched" not in dict(intermediate())
+
+
+def test_dashboard_refresh_stores_events_once(spark, small_dir, intermediate):
+    jobs.refresh_dashboard(spark, small_dir)
+    assert "enriched" not in dict(intermediate())

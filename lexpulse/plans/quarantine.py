@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexpulse.operators import quarantine
+from lexpulse.operators import enrich, quarantine
 from lexpulse.plans.model import QualityModel
 from lexpulse.plans.publish import publish_checked
 from lexpulse.sources.store import TableStore, new_version, stored
@@ -25,16 +25,20 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str, store_root: str)
     marked = {"stage_users": stored(quarantine.mark_users(m.staged_users), "marked_users")}
     users = quarantine.kept(marked["stage_users"])
     marked["stage_workspaces"] = stored(quarantine.mark_workspaces(m.staged_workspaces), "marked_workspaces")
-    marked["stage_events"] = stored(quarantine.mark_events(m.staged_events, users), "marked_events")
+    feedback = stored(m.staged_feedback, "feedback")
+    # Feedback is counted while deduplication still has the events together by id, so they are not moved again for it.
+    counted = enrich.with_feedback_counts(m.staged_events, enrich.feedback_by_event(feedback))
+    events = stored(quarantine.mark_events(counted, users), "marked_events")
+    marked["stage_events"] = events.drop(*enrich.FEEDBACK_COUNT_COLUMNS)
     store.write({f"set_aside_{name}": quarantine.set_aside(df) for name, df in marked.items()}, version)
 
     sound = {
         "events": quarantine.kept(marked["stage_events"]),
-        "feedback": stored(m.staged_feedback, "feedback"),
+        "counted": quarantine.kept(events),
+        "feedback": feedback,
         "users": users,
         "workspaces": quarantine.kept(marked["stage_workspaces"]),
     }
-    sound["enriched"] = stored(QualityModel(m.raw, staged=sound).enriched, "enriched")
     outcome = publish_checked(QualityModel(m.raw, staged=sound), store_root, version)
     store.write({"build_outcome": outcome}, version)
     return reduce(

@@ -49,3 +49,10 @@ def test_published_events_are_stored_once(spark, small_dir, intermediate):
 def test_dashboard_refresh_stores_events_once(spark, small_dir, intermediate):
     jobs.refresh_dashboard(spark, small_dir)
     assert "enriched" not in dict(intermediate())
+
+
+def test_quarantine_marks_events_that_carry_their_feedback_counts(spark, small_dir, intermediate, tmp_path):
+    jobs.quarantine_and_publish(spark, small_dir)
+    assert "valid_feedback_count" in columns(spark, dict(intermediate())["marked_events"])
+    aside = next(Path(tmp_path, "lexpulse-store/quarantine_and_publish").glob("*/set_aside_stage_events/v=*"))
+    assert "valid_feedback_count" not in columns(spark, aside)

@@ -56,3 +56,8 @@ def test_quarantine_marks_events_that_carry_their_feedback_counts(spark, small_d
     assert "valid_feedback_count" in columns(spark, dict(intermediate())["marked_events"])
     aside = next(Path(tmp_path, "lexpulse-store/quarantine_and_publish").glob("*/set_aside_stage_events/v=*"))
     assert "valid_feedback_count" not in columns(spark, aside)
+
+
+def test_source_profile_stores_no_table_it_does_not_read(spark, small_dir, intermediate):
+    jobs.source_profile(spark, small_dir)
+    assert "enriched" not in dict(intermediate())

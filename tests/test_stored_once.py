@@ -61,3 +61,9 @@ def test_quarantine_marks_events_that_carry_their_feedback_counts(spark, small_d
 def test_source_profile_stores_no_table_it_does_not_read(spark, small_dir, intermediate):
     jobs.source_profile(spark, small_dir)
     assert "enriched" not in dict(intermediate())
+
+
+def test_validation_builds_the_trailing_window_once(spark, small_dir, intermediate):
+    jobs.metric_validation(spark, small_dir)
+    names = [name for name, _ in intermediate()]
+    assert names.count("trailing_window") == 1 and "deduplicated_feedback" not in names

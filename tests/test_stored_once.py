@@ -67,3 +67,9 @@ def test_validation_builds_the_trailing_window_once(spark, small_dir, intermedia
     jobs.metric_validation(spark, small_dir)
     names = [name for name, _ in intermediate()]
     assert names.count("trailing_window") == 1 and "deduplicated_feedback" not in names
+
+
+def test_full_build_counts_feedback_while_events_are_deduplicated(spark, small_dir, intermediate):
+    jobs.build_marts(spark, small_dir)
+    names = [name for name, _ in intermediate()]
+    assert "valid_feedback_count" in columns(spark, dict(intermediate())["events"]) and names.count("enriched") == 1

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lexpulse.llm import language_model, search
+from lexpulse.llm import language_model, search, toxicity
 from lexpulse.llm.language_model import fit_classes, score_texts
 from lexpulse.llm.search import search_texts
 from lexpulse.llm.toxicity import score_toxicity, train_toxicity
@@ -123,3 +123,16 @@ def test_search_hands_shards_to_python_one_at_a_time(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(_texts(300))), "doc_id long, text string")
     assert {r["score"] for r in search_texts(docs, docs["doc_id"] % 10 == 0, k=50).collect()} == {1.0}
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_confirmed_toxic_texts_are_found_without_moving_texts(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "id long, text string")
+    ids = spark.createDataFrame([(3,), (4,), (99,)], "id int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = toxicity._confirmed(texts, ids, 3)
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["text"] for r in found.collect()) == ["text 3", "text 4"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -36,6 +36,11 @@ def test_context_by_pair_equals_a_lookup_per_event(spark):
     assert rows(enrich.with_context(counted, users, workspaces, by_pair=True), "event_id") == plain
 
 
+def test_source_profile_groups_raw_events_by_id_once(spark, small_dir, intermediate):
+    jobs.source_profile(spark, small_dir)
+    assert {"surplus_rows", "conflicting_ids"} <= columns(spark, dict(intermediate())["id_counts"])
+
+
 def test_check_report_counts_feedback_while_events_are_deduplicated(spark, small_dir, intermediate):
     jobs.check_report(spark, small_dir)
     assert "valid_feedback_count" in columns(spark, dict(intermediate())["events"])

@@ -41,6 +41,11 @@ def test_source_profile_groups_raw_events_by_id_once(spark, small_dir, intermedi
     assert {"surplus_rows", "conflicting_ids"} <= columns(spark, dict(intermediate())["id_counts"])
 
 
+def test_full_build_stores_no_comments(spark, small_dir, intermediate):
+    jobs.build_marts(spark, small_dir)
+    assert "free_text" not in columns(spark, dict(intermediate())["feedback"])
+
+
 def test_check_report_counts_feedback_while_events_are_deduplicated(spark, small_dir, intermediate):
     jobs.check_report(spark, small_dir)
     assert "valid_feedback_count" in columns(spark, dict(intermediate())["events"])

@@ -36,9 +36,24 @@ def test_context_by_pair_equals_a_lookup_per_event(spark):
     assert rows(enrich.with_context(counted, users, workspaces, by_pair=True), "event_id") == plain
 
 
-def test_source_profile_groups_raw_events_by_id_once(spark, small_dir, intermediate):
-    jobs.source_profile(spark, small_dir)
-    assert {"surplus_rows", "conflicting_ids"} <= columns(spark, dict(intermediate())["id_counts"])
+def test_mart_columns_equal_those_of_enriched_events(spark):
+    events = [event("e1", "2025-10-01 12:00"), event("e2", "2025-10-01 12:00", user=None), event("e3", "2025-10-02 12:00", ws=None),
+              event("e4", "2025-10-02 12:00", user="unknown", ws="w2")]
+    m = QualityModel(raw_tables(spark, events, [feedback("f1", "e1", 1), feedback("f2", "e1", -1)]))
+    counted = enrich.with_feedback_counts(m.staged_events, enrich.feedback_by_event(m.staged_feedback))
+    users, workspaces = m.staged_users.unionByName(m.staged_users), m.staged_workspaces.unionByName(m.staged_workspaces)
+    workspaces = workspaces.unionByName(m.staged_workspaces)
+    whole = enrich.with_context(counted, users, workspaces).select(*enrich.MART_COLUMNS)
+    repeated = enrich.repeated_ids(users, "user_id"), enrich.repeated_ids(workspaces, "workspace_id")
+    order = ["workspace_id", "week_start", "valid_feedback_count"]
+    assert whole.count() == 6 + 3 + 2 + 1
+    assert rows(enrich.for_marts(counted, *repeated), order) == rows(whole, order)
+
+
+def test_receipts_store_the_marts_columns_of_recent_events_alone(spark, small_dir, intermediate):
+    jobs.export_receipts(spark, small_dir)
+    names = dict(intermediate())
+    assert "enriched" not in names and "event_id" not in columns(spark, names["recent"]) | columns(spark, names["deduplicated_events"])
 
 
 def test_full_build_stores_no_comments(spark, small_dir, intermediate):
@@ -46,6 +61,11 @@ def test_full_build_stores_no_comments(spark, small_dir, intermediate):
     assert "free_text" not in columns(spark, dict(intermediate())["feedback"])
 
 
+def test_source_profile_groups_raw_events_by_id_once(spark, small_dir, intermediate):
+    jobs.source_profile(spark, small_dir)
+    assert {"surplus_rows", "conflicting_ids"} <= columns(spark, dict(intermediate())["id_counts"])
+
+
 def test_check_report_counts_feedback_while_events_are_deduplicated(spark, small_dir, intermediate):
     jobs.check_report(spark, small_dir)
     assert "valid_feedback_count" in columns(spark, dict(intermediate())["events"])

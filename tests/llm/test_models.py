@@ -84,6 +84,23 @@ def test_scores_do_not_depend_on_which_counts_are_sent(spark, monkeypatch):
         assert one == pytest.approx(other, rel=1e-4)
 
 
+def test_counted_tokens_return_in_few_rows(spark, monkeypatch):
+    rng = random.Random(10)
+    texts = [" ".join(f"z{int(rng.paretovariate(0.4)) % 5000}" for _ in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    made, mixed = spark.sparkContext.accumulator(0), language_model._mixed
+
+    def counting(batches):
+        for batch in mixed(batches):
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(language_model, "_mixed", counting)
+    monkeypatch.setattr(language_model, "_PART", 900)
+    assert len(score_texts(docs).collect()) == 300
+    assert 300 < made.value < 600
+
+
 def test_class_probabilities_sum_to_one():
     pairs = np.random.default_rng(9).integers(0, 50, (40, 20))
     assert np.allclose((10.0 ** fit_classes(pairs, steps=20)).sum(axis=1), 1, atol=1e-4)

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from lexpulse.operators import cleaning, enrich
 from lexpulse.plans import suite
 from lexpulse.plans.model import QualityModel
+from lexpulse.sources.readers import load_raw
 from lexpulse.sources.store import TableStore, new_version, stored
 
 MART_NAMES = ("module_weekly", "quality_weekly", "workspace_health")
@@ -70,11 +72,14 @@ def publish_marts(spark: SparkSession, data_dir: str, store_root: str, version:
 
     Returns (table_name, row_count) counted over the read-back tables.
     """
-    m = QualityModel.from_dir(spark, data_dir).materialized()
+    raw = load_raw(spark, data_dir)
+    m = QualityModel(raw, staged={"workspaces": stored(cleaning.stage_workspaces(raw.workspaces), "workspaces")})
     store = TableStore(spark, store_root)
     version = version or new_version()
+    counted = enrich.with_feedback_counts(m.staged_events, enrich.feedback_by_event(m.staged_feedback))
+    enriched = enrich.with_context(counted, m.staged_users, m.staged_workspaces, by_pair=True, pairs_from=raw.events)
     # The marts read the written events, so these are stored once.
-    m.enriched = store.put("enrich_events", m.enriched_from_counted(), version, ["week_start"])
+    m.enriched = store.put("enrich_events", enriched, version, ["week_start"])
     tables = {"enrich_events": m.enriched, **marts_of(m)}
     for name in MART_NAMES:
         store.put(name, tables[name], version)

@@ -76,6 +76,11 @@ def test_published_events_are_stored_once(spark, small_dir, intermediate):
     assert "enriched" not in dict(intermediate())
 
 
+def test_publishing_stores_events_in_the_published_table_alone(spark, small_dir, intermediate):
+    jobs.publish_marts(spark, small_dir)
+    assert not {"events", "feedback"} & set(dict(intermediate()))
+
+
 def test_dashboard_refresh_stores_events_once(spark, small_dir, intermediate):
     jobs.refresh_dashboard(spark, small_dir)
     assert "enriched" not in dict(intermediate())

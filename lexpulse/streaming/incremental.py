@@ -28,6 +28,8 @@ MERGED_COLUMNS = (
     "negative_feedback_count", "critical_issue_count", "is_missing_user", "is_missing_workspace",
 )
 ARRIVAL_COLUMN = "arrival_date"
+#: Bytes of a row group in landed files. A task reads whole row groups, so small ones let all cores share a busy day.
+ROW_GROUP = 4 << 20
 
 
 def _kept(raw_events: DataFrame, raw_feedback: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def arrival_days(raw_events: DataFrame, raw_feedback: DataFrame) -> list:
 def land_by_arrival_day(df: DataFrame, path: str) -> None:
     """Write a raw feed partitioned by UTC arrival date, as daily drops arrive."""
     landed = df.withColumn(ARRIVAL_COLUMN, F.to_date("ingested_at")).hint("rebalance", ARRIVAL_COLUMN)
-    landed.write.mode("overwrite").partitionBy(ARRIVAL_COLUMN).parquet(path)
+    landed.write.mode("overwrite").option("parquet.block.size", ROW_GROUP).partitionBy(ARRIVAL_COLUMN).parquet(path)
 
 
 def arrivals_of(spark: SparkSession, path: str, schema, day) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from builders import event, feedback, raw_tables, ts
@@ -64,3 +65,12 @@ def test_kept_rows_match_deduplication(spark, tmp_path):
     incremental.replay_daily(spark, raw.events, raw.feedback, m.staged_users, m.staged_workspaces, root)
     kept = incremental.kept_events(spark, root).select(raw.events.columns)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, cleaning.latest_events(raw.events).collect()))
+
+
+def test_a_busy_day_can_be_shared_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROW_GROUP", 1024)
+    arrived = F.lit("2025-10-01 10:00:00").cast("timestamp").alias("ingested_at")
+    busy = spark.range(5000).select(F.col("id").cast("string").alias("event_id"), arrived)
+    incremental.land_by_arrival_day(busy, str(tmp_path / "landed"))
+    files = list((tmp_path / "landed" / "arrival_date=2025-10-01").glob("*.parquet"))
+    assert sum(pq.ParquetFile(f).metadata.num_row_groups for f in files) > 3 * len(files)
